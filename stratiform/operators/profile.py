@@ -45,26 +45,32 @@ def class_distribution(df: DataFrame, label: str) -> DataFrame:
 
 
 def grouped_class_distribution(
-    df: DataFrame, group_cols: Sequence[str], label: str, group_total: str = "n_group"
+    df: DataFrame,
+    group_cols: Sequence[str],
+    label: str,
+    group_total: str = "n_group",
+    total_includes_nulls: bool = True,
 ) -> DataFrame:
     """Class shares within each group.
 
     Columns: the group columns, ``label``, ``n``, ``share`` (``n`` over the
     group's rows with a non-null label) and ``group_total`` (all rows of the
-    group, null labels included). Groups are aggregated with partial
-    combining, so one very large group does not land whole in one task.
+    group, or only those with a label when ``total_includes_nulls`` is false).
+    Groups are aggregated with partial combining, so one very large group
+    does not land whole in one task.
     """
     keys = [_quoted(c).alias(c) for c in group_cols]
     counts = df.groupBy(*keys, _quoted(label).alias("label")).agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(*group_cols)
     labelled = F.sum(F.when(F.col("label").isNotNull(), F.col("n"))).over(w)
+    total = F.sum("n").over(w) if total_includes_nulls else labelled
     return (
         counts.select(
             *group_cols,
             "label",
             "n",
             (F.col("n") / labelled).alias("share"),
-            F.sum("n").over(w).alias(group_total),
+            total.alias(group_total),
         )
         .where(F.col("label").isNotNull())
         .orderBy(*group_cols, F.desc("n"), F.asc("label"))
