@@ -104,11 +104,15 @@ def prepare_loan_splits(spark: SparkSession, folder: str) -> DataFrame:
     return prepared.report
 
 
-def write_loan_splits(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+def write_loan_splits(
+    spark: SparkSession, folder: str, path: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Persist the 64/16/20 split as ``split=train|val|test`` folders and read it back.
 
     Ratios and classes are validated before anything is written; complete
-    earlier output is never replaced, the leftovers of a stopped run are.
+    earlier output is never replaced unless ``mode='overwrite'``, the
+    leftovers of a stopped run always are. ``mode='resume'`` makes a rerun
+    after a stop finish the job (or do nothing if the first run completed).
     """
     from stratiform.sources.scratch import fresh_path
     from stratiform.sources.sinks import read_splits, write_splits
@@ -116,7 +120,7 @@ def write_loan_splits(spark: SparkSession, folder: str, path: str | None = None)
     source = applications(spark, folder)
     labelled = stratified_split(source, LABEL, seed=SEED, **RATIOS)
     path = path or fresh_path(spark, "loan-splits")
-    write_splits(labelled, path)
+    write_splits(labelled, path, mode=mode)
     return read_splits(spark, path, source.schema).select(*labelled.columns)
 
 
