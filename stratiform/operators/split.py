@@ -41,7 +41,7 @@ SPLIT_COLUMN = "split"
 SPLIT_NAMES = ("train", "val", "test")
 DEFAULT_MAX_CLASSES = 100_000
 # A cut bucket is ranked exactly once it holds at most this many rows.
-DEFAULT_EXACT_ROWS = 1_000_000
+DEFAULT_EXACT_ROWS = 65_536
 PREFIX_STEP = 3  # hex digits per refinement level: 4,096 buckets
 
 _LBL = "__strat_label"

@@ -84,15 +84,19 @@ def running_token_census(
         files = _batch_files(batch)
         if not files:
             return
-        records = assemble_records(read_lines(spark, files))
-        header = common_header(records)
-        partial = census_by_position(data_records(records), len(header), tokens)
-        names = F.array(*[F.lit(n) for n in header])
-        write_batch(
-            partial.select(F.element_at(names, F.col("pos") + 1).alias("column_name"), "token", "n"),
-            sink,
-            batch_id,
-        )
+        # The batch's records are parsed once and kept while the batch runs.
+        records = assemble_records(read_lines(spark, files)).persist()
+        try:
+            header = common_header(records)
+            partial = census_by_position(data_records(records), len(header), tokens)
+            names = F.array(*[F.lit(n) for n in header])
+            write_batch(
+                partial.select(F.element_at(names, F.col("pos") + 1).alias("column_name"), "token", "n"),
+                sink,
+                batch_id,
+            )
+        finally:
+            records.unpersist()
 
     writer = arrivals.writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now, interval)
@@ -129,15 +133,14 @@ def ingest_extracts(
         files = _batch_files(batch)
         if not files:
             return
-        result = load_records(
-            assemble_records(read_lines(spark, files)),
-            schema=schema,
-            on_surplus="quarantine",
-            provenance=True,
-        )
-        rows = result.table.withColumn("source_file", F.regexp_extract("source_file", r"[^/]+$", 0))
-        write_batch(rows.drop("source_line", "source_text"), table, batch_id)
-        write_batch(result.rejected, quarantine, batch_id)
+        records = assemble_records(read_lines(spark, files)).persist()
+        try:
+            result = load_records(records, schema=schema, on_surplus="quarantine", provenance=True)
+            rows = result.table.withColumn("source_file", F.regexp_extract("source_file", r"[^/]+$", 0))
+            write_batch(rows.drop("source_line", "source_text"), table, batch_id)
+            write_batch(result.rejected, quarantine, batch_id)
+        finally:
+            records.unpersist()
 
     writer = arrivals.writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now, interval)
