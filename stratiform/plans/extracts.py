@@ -67,9 +67,14 @@ def csv_row_audit(spark: SparkSession, folder: str) -> DataFrame:
     records = extract_records(spark, folder)
     expected = file_headers(records).select("file_name", F.size("columns").cast("bigint").alias("n_expected"))
     data = data_records(records).select("file_name", "line_no", F.size("fields").cast("bigint").alias("n_fields"))
+    widths = expected.select("n_expected").distinct().limit(2).collect()
+    if len(widths) == 1:
+        # Every file has the same header width: no join, so no file is gathered in one task.
+        data = data.withColumn("n_expected", F.lit(widths[0]["n_expected"]).cast("bigint"))
+    else:
+        data = data.join(expected, "file_name")
     return (
-        data.join(expected, "file_name")
-        .where(F.col("n_fields") != F.col("n_expected"))
+        data.where(F.col("n_fields") != F.col("n_expected"))
         .select(
             "file_name",
             "line_no",
