@@ -6,12 +6,15 @@ reads them from a folder. A record may span several lines when a quoted
 field holds a line break; a line starts a new record exactly when the number
 of quote characters before it in its file is even.
 
-Both the quote parity and the record numbering are running sums along each
-file, computed in blocks of lines (:mod:`stratiform.functions.prefix_sums`),
-so the lines are shuffled once, by (file, block), and a file holding a large
-share of all lines is spread over many tasks. Lines are then gathered into
-records within their block; only the records that cross a block edge (at most
-one per edge) are gathered a second time.
+Lines are shuffled once, by (file, block of 65,536 lines), so a file holding
+a large share of all lines is spread over many tasks. One window pass per
+block computes, for every line, the quotes before it within the block and
+how many lines so far have an even or an odd count. A small table of blocks
+then carries, per block, the quote parity at its start and the number of
+records started before it (running sums over the blocks of each file). With
+it every line knows whether it starts a record and which record it belongs
+to. Lines are gathered into records within their block; only the lines of
+records that cross a block edge are gathered a second time.
 """
 
 from __future__ import annotations
@@ -20,56 +23,86 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratiform.functions.csv_text import quote_count, split_fields, strip_line_end
-from stratiform.functions.prefix_sums import DEFAULT_BLOCK, add_running_sums
+from stratiform.functions.prefix_sums import DEFAULT_BLOCK
 
 
-def assemble_records(
+def number_lines(
     lines: DataFrame,
     file_col: str = "file_name",
     line_no_col: str = "line_no",
     line_col: str = "line",
     block_size: int = DEFAULT_BLOCK,
 ) -> DataFrame:
-    """One row per CSV record: ``file_name``, ``record_no`` (1-based within the
-    file; 1 is the header), ``line_no`` (the physical line it starts on) and
-    ``record`` (its text, lines joined by ``\\n``, CR of CR LF removed).
+    """Physical lines with ``record_no`` (1-based within the file) and ``at_edge``.
 
-    Blank lines outside quotes are records with empty text; callers skip them.
-    Repeated identical lines stay separate records.
+    ``at_edge`` marks lines of records that cross a block boundary.
     """
     base = lines.select(
         F.col(f"`{file_col}`").alias("file_name"),
         F.col(f"`{line_no_col}`").cast("bigint").alias("line_no"),
         strip_line_end(F.col(f"`{line_col}`")).alias("text"),
     ).withColumn("blk", F.floor(F.col("line_no") / F.lit(block_size)))
-    parity = add_running_sums(
-        base, ["file_name"], "line_no", {"quotes_before": quote_count(F.col("text"))}, "blk"
+    base = base.withColumn("q", quote_count(F.col("text")).cast("bigint"))
+    in_block = Window.partitionBy("file_name", "blk").orderBy("line_no")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines_w = (
+        base.withColumn("qb", F.coalesce(F.sum("q").over(before), F.lit(0)))
+        .withColumn("even", (F.col("qb") % 2 == 0).cast("bigint"))
+        .withColumn("run_even", F.sum("even").over(upto))
+        .withColumn("run_odd", F.row_number().over(in_block) - F.col("run_even"))
     )
-    parity = parity.withColumn(
-        "is_start", (F.col("quotes_before") % 2 == 0).cast("bigint")
-    ).drop("quotes_before")
-    numbered = add_running_sums(
-        parity, ["file_name"], "line_no", {"starts_before": F.col("is_start")}, "blk"
+    blocks = lines_w.groupBy("file_name", "blk").agg(
+        F.sum("q").alias("t"),
+        F.sum("even").alias("e"),
+        (F.count(F.lit(1)) - F.sum("even")).alias("o"),
     )
-    numbered = numbered.withColumn("record_no", F.col("starts_before") + F.col("is_start"))
-
-    pieces = numbered.groupBy("file_name", "blk", "record_no").agg(
-        F.min("line_no").alias("line_no"),
-        F.max("is_start").alias("has_start"),
-        F.collect_list(F.struct("line_no", "text")).alias("parts"),
+    earlier = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    nxt = Window.partitionBy("file_name").orderBy("blk")
+    blocks = blocks.withColumn("p", F.coalesce(F.sum("t").over(earlier), F.lit(0)) % 2)
+    blocks = blocks.withColumn("starts", F.when(F.col("p") == 0, F.col("e")).otherwise(F.col("o")))
+    blocks = blocks.withColumn("starts_before", F.coalesce(F.sum("starts").over(earlier), F.lit(0)))
+    blocks = blocks.withColumn(
+        "p_next", F.coalesce(F.lead("p").over(nxt), F.lit(0))
+    ).select("file_name", "blk", "p", "starts", "starts_before", "p_next")
+    joined = lines_w.join(blocks, ["file_name", "blk"])
+    record_no = F.col("starts_before") + F.when(F.col("p") == 0, F.col("run_even")).otherwise(F.col("run_odd"))
+    joined = joined.withColumn("record_no", record_no)
+    crosses_in = (F.col("p") == 1) & (F.col("record_no") == F.col("starts_before"))
+    crosses_out = (F.col("p_next") == 1) & (
+        F.col("record_no") == F.col("starts_before") + F.col("starts")
     )
-    last_in_block = F.max("record_no").over(Window.partitionBy("file_name", "blk"))
-    pieces = pieces.withColumn(
-        "at_edge", (F.col("record_no") == last_in_block) | (F.col("has_start") == 0)
+    return joined.select(
+        "file_name", "blk", "line_no", "text", "record_no", (crosses_in | crosses_out).alias("at_edge")
+    )
+
+
+def assemble_records(
+    lines: DataFrame,
+    file_col: str = "file_name",
+    line_no_col: str = "line_no",
+    line_col: str = "line",
+    block_size: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """One row per CSV record: ``file_name``, ``record_no`` (1-based within the
+    file; 1 is the header), ``line_no`` (the physical line it starts on) and
+    ``record`` (its text, lines joined by ``\\n``, CR of CR LF removed).
+
+    Blank lines outside quotes are records with empty text; callers skip them.
+    Repeated identical lines stay separate records.
+    """
+    numbered = number_lines(lines, file_col, line_no_col, line_col, block_size)
+    part = F.struct("line_no", "text")
+    inner = (
+        numbered.where(~F.col("at_edge"))
+        .groupBy("file_name", "blk", "record_no")
+        .agg(F.min("line_no").alias("line_no"), F.collect_list(part).alias("parts"))
+        .drop("blk")
     )
-    inner = pieces.where(~F.col("at_edge")).select("file_name", "record_no", "line_no", "parts")
     edge = (
-        pieces.where(F.col("at_edge"))
+        numbered.where(F.col("at_edge"))
         .groupBy("file_name", "record_no")
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.flatten(F.collect_list("parts")).alias("parts"),
-        )
+        .agg(F.min("line_no").alias("line_no"), F.collect_list(part).alias("parts"))
     )
     records = inner.unionByName(edge)
     text = F.array_join(F.transform(F.array_sort("parts"), lambda p: p["text"]), "\n")
@@ -102,17 +135,26 @@ def header_names(fields: Column) -> Column:
     return F.aggregate(indexed, F.array().cast("array<string>"), add)
 
 
+def _fields(records: DataFrame) -> Column:
+    return F.col("fields") if "fields" in records.columns else split_fields(F.col("record"))
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Records with their raw fields as ``array<string>`` in ``fields``."""
+    return records.withColumn("fields", _fields(records))
+
+
 def file_headers(records: DataFrame) -> DataFrame:
     """Per file: ``file_name`` and ``columns``, the resolved header names."""
     return records.where(F.col("record_no") == 1).select(
-        "file_name", header_names(split_fields(F.col("record"))).alias("columns")
+        "file_name", header_names(_fields(records)).alias("columns")
     )
 
 
 def data_records(records: DataFrame) -> DataFrame:
     """Non-blank records after the header, with their raw fields as ``array<string>``."""
     return records.where((F.col("record_no") > 1) & (F.col("record") != "")).withColumn(
-        "fields", split_fields(F.col("record"))
+        "fields", _fields(records)
     )
 
 

@@ -135,7 +135,7 @@ def ingest_extracts(
             return
         records = assemble_records(read_lines(spark, files)).persist()
         try:
-            result = load_records(records, schema=schema, on_surplus="quarantine", provenance=True)
+            result = load_records(records, schema=schema, on_surplus="quarantine", provenance=True, stage=False)
             rows = result.table.withColumn("source_file", F.regexp_extract("source_file", r"[^/]+$", 0))
             write_batch(rows.drop("source_line", "source_text"), table, batch_id)
             write_batch(result.rejected, quarantine, batch_id)
