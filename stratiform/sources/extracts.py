@@ -29,60 +29,88 @@ from stratiform.functions.prefix_sums import DEFAULT_BLOCK
 def number_lines(
     lines: DataFrame,
     file_col: str = "file_name",
-    line_no_col: str = "line_no",
+    line_no_col: str | None = "line_no",
     line_col: str = "line",
     block_size: int = DEFAULT_BLOCK,
+    block_col: str | None = None,
+    order_col: str | None = None,
 ) -> DataFrame:
     """Physical lines with ``record_no`` (1-based within the file) and ``at_edge``.
 
+    Lines are ordered within a file by ``line_no_col``, blocked by
+    ``line_no // block_size``. Alternatively ``block_col`` (non-decreasing
+    along the file, such as a file split's byte offset) and ``order_col``
+    (order within a block) give the order, and ``line_no`` is computed.
     ``at_edge`` marks lines of records that cross a block boundary.
     """
-    base = lines.select(
+    order = order_col or line_no_col
+    cols = [
         F.col(f"`{file_col}`").alias("file_name"),
-        F.col(f"`{line_no_col}`").cast("bigint").alias("line_no"),
+        F.col(f"`{order}`").cast("bigint").alias("__order"),
         strip_line_end(F.col(f"`{line_col}`")).alias("text"),
-    ).withColumn("blk", F.floor(F.col("line_no") / F.lit(block_size)))
+    ]
+    if block_col is not None:
+        cols.append(F.col(f"`{block_col}`").cast("bigint").alias("blk"))
+    if line_no_col is not None and order_col is None:
+        cols.append(F.col(f"`{line_no_col}`").cast("bigint").alias("given_line_no"))
+    base = lines.select(*cols)
+    if block_col is None:
+        base = base.withColumn("blk", F.floor(F.col("__order") / F.lit(block_size)))
     base = base.withColumn("q", quote_count(F.col("text")).cast("bigint"))
-    in_block = Window.partitionBy("file_name", "blk").orderBy("line_no")
+    in_block = Window.partitionBy("file_name", "blk").orderBy("__order")
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lines_w = (
         base.withColumn("qb", F.coalesce(F.sum("q").over(before), F.lit(0)))
         .withColumn("even", (F.col("qb") % 2 == 0).cast("bigint"))
         .withColumn("run_even", F.sum("even").over(upto))
-        .withColumn("run_odd", F.row_number().over(in_block) - F.col("run_even"))
+        .withColumn("rn", F.row_number().over(in_block))
+        .withColumn("run_odd", F.col("rn") - F.col("run_even"))
     )
     blocks = lines_w.groupBy("file_name", "blk").agg(
         F.sum("q").alias("t"),
         F.sum("even").alias("e"),
         (F.count(F.lit(1)) - F.sum("even")).alias("o"),
+        F.count(F.lit(1)).alias("n_lines"),
     )
     earlier = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     nxt = Window.partitionBy("file_name").orderBy("blk")
     blocks = blocks.withColumn("p", F.coalesce(F.sum("t").over(earlier), F.lit(0)) % 2)
     blocks = blocks.withColumn("starts", F.when(F.col("p") == 0, F.col("e")).otherwise(F.col("o")))
     blocks = blocks.withColumn("starts_before", F.coalesce(F.sum("starts").over(earlier), F.lit(0)))
+    blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
     blocks = blocks.withColumn(
         "p_next", F.coalesce(F.lead("p").over(nxt), F.lit(0))
-    ).select("file_name", "blk", "p", "starts", "starts_before", "p_next")
+    ).select("file_name", "blk", "p", "starts", "starts_before", "lines_before", "p_next")
     joined = lines_w.join(blocks, ["file_name", "blk"])
     record_no = F.col("starts_before") + F.when(F.col("p") == 0, F.col("run_even")).otherwise(F.col("run_odd"))
     joined = joined.withColumn("record_no", record_no)
+    if "given_line_no" in joined.columns:
+        line_no = F.col("given_line_no")
+    else:
+        line_no = F.col("lines_before") + F.col("rn")
     crosses_in = (F.col("p") == 1) & (F.col("record_no") == F.col("starts_before"))
     crosses_out = (F.col("p_next") == 1) & (
         F.col("record_no") == F.col("starts_before") + F.col("starts")
     )
     return joined.select(
-        "file_name", "blk", "line_no", "text", "record_no", (crosses_in | crosses_out).alias("at_edge")
+        "file_name",
+        "blk",
+        line_no.alias("line_no"),
+        "text",
+        "record_no",
+        (crosses_in | crosses_out).alias("at_edge"),
     )
 
 
 def assemble_records(
     lines: DataFrame,
     file_col: str = "file_name",
-    line_no_col: str = "line_no",
+    line_no_col: str | None = "line_no",
     line_col: str = "line",
     block_size: int = DEFAULT_BLOCK,
+    block_col: str | None = None,
+    order_col: str | None = None,
 ) -> DataFrame:
     """One row per CSV record: ``file_name``, ``record_no`` (1-based within the
     file; 1 is the header), ``line_no`` (the physical line it starts on) and
@@ -91,7 +119,7 @@ def assemble_records(
     Blank lines outside quotes are records with empty text; callers skip them.
     Repeated identical lines stay separate records.
     """
-    numbered = number_lines(lines, file_col, line_no_col, line_col, block_size)
+    numbered = number_lines(lines, file_col, line_no_col, line_col, block_size, block_col, order_col)
     part = F.struct("line_no", "text")
     inner = (
         numbered.where(~F.col("at_edge"))

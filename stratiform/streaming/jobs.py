@@ -19,8 +19,8 @@ from stratiform.functions.csv_text import NULL_TOKENS
 from stratiform.operators.nulls import census_by_position
 from stratiform.operators.split import bernoulli_split
 from stratiform.sources.csv_load import load_records
-from stratiform.sources.extracts import assemble_records, common_header, data_records
-from stratiform.sources.text_files import read_lines
+from stratiform.sources.csv_scan import file_records
+from stratiform.sources.extracts import common_header, data_records
 from stratiform.streaming.sinks import latest_per_key, read_batches, write_batch
 
 
@@ -85,7 +85,7 @@ def running_token_census(
         if not files:
             return
         # The batch's records are parsed once and kept while the batch runs.
-        records = assemble_records(read_lines(spark, files)).persist()
+        records = file_records(spark, files).persist()
         try:
             header = common_header(records)
             partial = census_by_position(data_records(records), len(header), tokens)
@@ -133,7 +133,7 @@ def ingest_extracts(
         files = _batch_files(batch)
         if not files:
             return
-        records = assemble_records(read_lines(spark, files)).persist()
+        records = file_records(spark, files).persist()
         try:
             result = load_records(records, schema=schema, on_surplus="quarantine", provenance=True, stage=False)
             rows = result.table.withColumn("source_file", F.regexp_extract("source_file", r"[^/]+$", 0))

@@ -162,3 +162,39 @@ def test_customer_tokens_round_trip(spark, data_dir):
         "c_acctbal", F.when(F.col("c_custkey") % 7 == 0, None).otherwise(F.col("c_acctbal"))
     ).withColumn("c_nationkey", F.col("c_nationkey").cast("bigint"))
     assert typed.exceptAll(expected).count() == 0 and expected.exceptAll(typed).count() == 0
+
+
+def test_split_files_match_python_csv(spark, tmp_path):
+    # Made-up records: quoted commas, doubled quotes and line breaks, blank lines, CR LF,
+    # short and long records, spread over many file splits by a tiny split size.
+    import random
+
+    rng = random.Random(7)
+    lines = ["a,b,c"]
+    expected = []
+    for i in range(1, 1500):
+        kind = rng.random()
+        if kind < 0.1:
+            note = f'"note {i}, with ""quotes""\nand a second line"'
+            value = f'note {i}, with "quotes"\nand a second line'
+        elif kind < 0.15:
+            lines.append("")
+            note, value = f"plain{i}", f"plain{i}"
+        else:
+            note, value = f"plain{i}", f"plain{i}"
+        lines.append(f"{i},{i % 3},{note}")
+        expected.append((i, i % 3, value))
+    lines.append("9999,1,x,surplus")
+    folder = tmp_path / "split"
+    folder.mkdir()
+    (folder / "big.csv").write_text("\r\n".join(lines) + "\r\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        result = csv_scan_result(spark, str(folder), on_surplus="quarantine")
+        got = sorted(tuple(r) for r in result.table.collect())
+        rejected = [(r["line_no"], r["raw_text"]) for r in result.rejected.collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == sorted(expected)
+    text = "\n".join(lines)
+    assert rejected == [(text.count("\n") + 1, "9999,1,x,surplus")]
