@@ -122,3 +122,25 @@ def column_roundtrip_report(written: DataFrame, read: DataFrame) -> DataFrame:
     return spark.createDataFrame(
         rows, "column_name string, n_written bigint, n_read bigint, n_changed bigint"
     )
+
+
+def group_spread(labelled: DataFrame, group: Column, split_col: str = "split") -> DataFrame:
+    """How many multi-row groups a split spreads over more than one set.
+
+    One row: ``n_groups`` (groups with more than one row), ``n_group_rows``
+    (their rows), ``n_spread_groups`` and ``n_spread_rows`` (those groups, and
+    their rows, found in more than one set). Groups are aggregated with
+    partial combining, so a very large group is pre-counted in every task.
+    """
+    s = F.col(f"`{split_col}`")
+    groups = labelled.groupBy(group.alias("g")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(s).alias("lo"), F.max(s).alias("hi")
+    )
+    multi = groups.where(F.col("n") > 1)
+    spread = F.col("lo") != F.col("hi")
+    return multi.agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_groups"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_group_rows"),
+        F.count(F.when(spread, True)).cast("bigint").alias("n_spread_groups"),
+        F.coalesce(F.sum(F.when(spread, F.col("n"))), F.lit(0)).cast("bigint").alias("n_spread_rows"),
+    )

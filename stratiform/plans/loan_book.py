@@ -135,3 +135,20 @@ def csv_roundtrip_check(spark: SparkSession, folder: str, path: str | None = Non
     write_csv(source, path)
     back = read_csv_with_schema(spark, path, source.schema)
     return column_roundtrip_report(source, back)
+
+
+def split_leakage_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of one applicant, or exact copies of one record, that the split puts in more than one set.
+
+    A model evaluated on test rows whose twins it trained on looks better than
+    it is. One row per kind of group (``identical_rows``, ``same_applicant``)
+    with the counts of :func:`stratiform.plans.checks.group_spread`.
+    """
+    from stratiform.functions.ordering import row_digest
+    from stratiform.plans.checks import group_spread
+
+    labelled = applications_split(spark, folder)
+    content = [c for c in labelled.columns if c != "split"]
+    copies = group_spread(labelled, row_digest(content)).select(F.lit("identical_rows").alias("check"), "*")
+    applicants = group_spread(labelled, F.col("applicant_id")).select(F.lit("same_applicant").alias("check"), "*")
+    return copies.unionByName(applicants)

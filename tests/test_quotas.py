@@ -67,3 +67,30 @@ def test_bad_ratios_refused(ratios):
 def test_too_small_classes_refused(sizes, ratios):
     with pytest.raises(ValueError):
         split_quotas(counts(*sizes), *ratios)
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(st.integers(min_value=2, max_value=10_000), min_size=1, max_size=12),
+    st.floats(min_value=0.01, max_value=0.99),
+)
+def test_holdout_quota_properties(sizes, fraction):
+    import math
+
+    n = sum(sizes)
+    held_total = math.ceil(fraction * n)
+    if n - held_total < len(sizes) or held_total < len(sizes):
+        with pytest.raises(ValueError):
+            holdout_quotas(counts(*sizes), fraction)
+        return
+    held = holdout_quotas(counts(*sizes), fraction)
+    assert sum(held.values()) == held_total
+    kept = n - held_total
+    for label, size in enumerate(sizes):
+        exact = size * kept / n
+        assert 0 <= held[label] <= size
+        assert math.floor(exact) <= size - held[label] <= math.floor(exact) + 1
