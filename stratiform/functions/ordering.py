@@ -1,10 +1,12 @@
 """Seeded, partition-independent row order used by the exact splits.
 
-Every row gets a *position*: a 32-character hex digest of ``"<seed>:<identity>"``
-followed by the identity itself. Sorting by position is a seeded shuffle that
-depends only on the row, never on input order or partitioning. The identity is
-the key column when there is one; otherwise a 128-bit digest of the row's
-content, so exact copies of a row share one position.
+Every row gets a *position*, a string whose first 32 characters are hex
+digits of a seeded hash. Sorting by position is a seeded shuffle that depends
+only on the row, never on input order or partitioning.
+
+- With a key: ``md5("<seed>:<key>")`` followed by the key itself.
+- Without one: a seeded 128-bit hash of the row's content (two 64-bit xxhash
+  chains), so exact copies of a row share one position.
 """
 
 from __future__ import annotations
@@ -17,20 +19,30 @@ from pyspark.sql import functions as F
 HASH_LEN = 32
 
 
-def row_digest(columns: Sequence[str]) -> Column:
-    """128-bit content digest of a row as 32 hex characters.
-
-    Two 64-bit xxhash chains with different leading salts; every value is
-    followed by its null flag so that nulls in different columns never cancel
-    out. Works for any column type, nested ones included.
-    """
+def _hash_parts(columns: Sequence[str]) -> list[Column]:
+    # Every value is followed by its null flag so that nulls in different
+    # columns never cancel out.
     parts = []
     for name in columns:
         c = F.col(f"`{name}`")
         parts.extend([c, c.isNull()])
-    first = F.xxhash64(F.lit("row-digest-a"), *parts)
-    second = F.xxhash64(F.lit("row-digest-b"), *parts)
-    return F.concat(F.lpad(F.hex(first), 16, "0"), F.lpad(F.hex(second), 16, "0"))
+    return parts
+
+
+def _hex64(h: Column) -> Column:
+    return F.lpad(F.hex(h), 16, "0")
+
+
+def row_digest(columns: Sequence[str], salt: str = "row-digest") -> Column:
+    """128-bit content digest of a row as 32 hex characters.
+
+    Two 64-bit xxhash chains with different leading salts. Works for any
+    column type, nested ones included.
+    """
+    parts = _hash_parts(columns)
+    first = F.xxhash64(F.lit(f"{salt}-a"), *parts)
+    second = F.xxhash64(F.lit(f"{salt}-b"), *parts)
+    return F.concat(_hex64(first), _hex64(second))
 
 
 def identity_column(columns: Sequence[str], key: str | None) -> Column:
@@ -40,19 +52,22 @@ def identity_column(columns: Sequence[str], key: str | None) -> Column:
 
 
 def position_column(columns: Sequence[str], seed: int, key: str | None = None) -> Column:
-    """Seeded sort position: ``md5("<seed>:<identity>")`` followed by the identity."""
-    identity = identity_column(columns, key)
-    digest = F.md5(F.concat(F.lit(f"{int(seed)}:"), identity))
-    return F.concat(digest, identity)
+    """Seeded sort position (see the module docstring)."""
+    if key is not None:
+        identity = identity_column(columns, key)
+        return F.concat(F.md5(F.concat(F.lit(f"{int(seed)}:"), identity)), identity)
+    return row_digest(columns, salt=f"position-{int(seed)}")
 
 
 def uniform_draw(columns: Sequence[str], seed: int, key: str | None = None) -> Column:
-    """A seeded number in [0, 1) per row, from the same identity as the position.
+    """A seeded number in [0, 1) per row, from the key or the row's content.
 
-    Uses the first 13 hex digits (52 bits) of the seeded digest, which a
-    double holds exactly.
+    Uses 52 bits of a seeded hash, which a double holds exactly.
     """
-    identity = identity_column(columns, key)
-    digest = F.md5(F.concat(F.lit(f"draw:{int(seed)}:"), identity))
-    bits = F.conv(F.substring(digest, 1, 13), 16, 10).cast("bigint")
+    if key is not None:
+        digest = F.md5(F.concat(F.lit(f"draw:{int(seed)}:"), identity_column(columns, key)))
+        bits = F.conv(F.substring(digest, 1, 13), 16, 10).cast("bigint")
+    else:
+        h = F.xxhash64(F.lit(f"draw-{int(seed)}"), *_hash_parts(columns))
+        bits = F.shiftrightunsigned(h, 12)
     return bits.cast("double") / F.lit(float(2**52))
