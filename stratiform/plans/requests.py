@@ -15,8 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratiform.operators.quotas import RATIO_TOLERANCE, holdout_quotas, relative_val_fraction
-from stratiform.operators.split import DEFAULT_MAX_CLASSES, SPLIT_COLUMN, stratified_split
+from stratiform.operators.quotas import (
+    RATIO_TOLERANCE,
+    holdout_quotas,
+    relative_val_fraction,
+    split_quotas,
+)
+from stratiform.operators.split import DEFAULT_MAX_CLASSES, SPLIT_COLUMN, assign_by_cuts
 from stratiform.sources.tables import read_table
 
 REQUESTS = "split_requests"
@@ -97,12 +102,18 @@ def check_request(request: dict, columns: list[str], profiles, key_checks) -> st
     return None
 
 
-def validate_requests(requests: DataFrame, table: DataFrame) -> list[tuple[dict, str | None]]:
-    """Each request with its refusal reason (None when valid), in request order."""
+def validate_requests(
+    requests: DataFrame, table: DataFrame, profile_cache: dict | None = None
+) -> list[tuple[dict, str | None]]:
+    """Each request with its refusal reason (None when valid), in request order.
+
+    ``profile_cache`` (label column -> class profile) is filled as labels are
+    profiled, so callers can reuse the class counts.
+    """
     rows = requests.orderBy("request_id").limit(MAX_REQUESTS + 1).collect()
     if len(rows) > MAX_REQUESTS:
         raise ValueError(f"more than {MAX_REQUESTS} requests; validate them in batches")
-    profile_cache: dict = {}
+    profile_cache = {} if profile_cache is None else profile_cache
     key_cache: dict = {}
 
     def profiles(label):
@@ -133,19 +144,24 @@ def run_split_requests(spark: SparkSession, folder: str) -> DataFrame:
     reported as strings, since requests name columns of different types.
     """
     table = read_table(spark, folder, APPLICATIONS)
-    results = validate_requests(read_table(spark, folder, REQUESTS), table)
+    profiles: dict = {}
+    results = validate_requests(read_table(spark, folder, REQUESTS), table, profiles)
     reports = []
     for req, reason in results:
         if reason is not None:
             continue
-        labelled = stratified_split(
+        target = req["target_column"]
+        quotas = split_quotas(profiles[target]["classes"], req["train_size"], req["val_size"], req["test_size"])
+        cuts = {q.label: (q.n_test, q.n_test + q.n_val) for q in quotas}
+        labelled = assign_by_cuts(
             table,
-            req["target_column"],
-            train=req["train_size"],
-            val=req["val_size"],
-            test=req["test_size"],
+            target,
+            cuts,
+            ("test", "val"),
+            "train",
             seed=int(req["random_state"]),
             key=req["key_column"],
+            class_sizes=profiles[target]["classes"],
         )
         reports.append(
             labelled.groupBy(

@@ -198,3 +198,10 @@ def test_split_files_match_python_csv(spark, tmp_path):
     assert got == sorted(expected)
     text = "\n".join(lines)
     assert rejected == [(text.count("\n") + 1, "9999,1,x,surplus")]
+
+
+def test_inferred_extract_types(spark, data_dir):
+    rows = extracts.inferred_schema(spark, str(data_dir / "sf0.01")).collect()
+    assert [(r["column_name"], r["data_type"]) for r in rows] == [
+        (f.name, f.dataType.simpleString()) for f in extracts.EXTRACT_SCHEMA.fields
+    ]
