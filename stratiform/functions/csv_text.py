@@ -72,6 +72,7 @@ def split_fields(record: Column) -> Column:
 
 
 def is_null_token(value: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """True when the whole value equals one of the missing-value tokens."""
     return value.isin(list(tokens))
 
 
@@ -86,10 +87,12 @@ def fits_bigint(value: Column) -> Column:
 
 
 def fits_double(value: Column) -> Column:
+    """A decimal number, with optional exponent, or infinity; optionally signed."""
     return value.rlike(NUMBER_PATTERN)
 
 
 def fits_boolean(value: Column) -> Column:
+    """One of the six spellings of true and false."""
     return value.isin(list(BOOLEAN_VALUES))
 
 

@@ -46,6 +46,7 @@ def row_digest(columns: Sequence[str], salt: str = "row-digest") -> Column:
 
 
 def identity_column(columns: Sequence[str], key: str | None) -> Column:
+    """What tells rows apart: the key as text, or a digest of the whole row."""
     if key is not None:
         return F.col(f"`{key}`").cast("string")
     return row_digest(columns)

@@ -44,6 +44,7 @@ def check_ratios(train: float, val: float, test: float) -> None:
 
 
 def check_fraction(fraction: float) -> None:
+    """Refuse a holdout fraction that is not strictly between 0 and 1."""
     if fraction is None or isinstance(fraction, bool) or not isinstance(fraction, (int, float)):
         raise ValueError(f"fraction must be a number, got {fraction!r}")
     if not 0.0 < fraction < 1.0:

@@ -60,6 +60,7 @@ def _quoted(name: str) -> Column:
 
 
 def check_split_input(df: DataFrame, label: str, key: str | None = None) -> None:
+    """Refuse a missing label or key column, a nested label, or an existing split column."""
     if label not in df.columns:
         raise ValueError(f"label column {label!r} is not a column of the input {df.columns}")
     if key is not None and key not in df.columns:
@@ -376,6 +377,7 @@ def stratified_split(
 def split_quotas_of(
     df: DataFrame, label: str, train: float = 0.64, val: float = 0.16, test: float = 0.2
 ) -> list[SplitQuota]:
+    """Per-class train / validation / test counts a split of ``df`` will produce."""
     check_ratios(train, val, test)
     return split_quotas(class_counts(df, label), train, val, test)
 

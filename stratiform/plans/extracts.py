@@ -51,6 +51,7 @@ EXTRACT_SCHEMA = T.StructType(
 
 
 def extract_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV records of every delivered extract, rebuilt from its lines."""
     return assemble_records(read_table(spark, folder, LINES))
 
 
@@ -121,6 +122,7 @@ def inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_extracts(lines: DataFrame, on_surplus: str = "fail", schema: T.StructType | None = None) -> LoadResult:
+    """Load extract lines into a typed table (see :func:`stratiform.sources.csv_load.load_records`)."""
     return load_records(assemble_records(lines), schema=schema, on_surplus=on_surplus)
 
 

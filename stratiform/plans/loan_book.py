@@ -27,6 +27,7 @@ SEED = 42
 
 
 def applications(spark: SparkSession, folder: str) -> DataFrame:
+    """The loan applications table."""
     return read_table(spark, folder, APPLICATIONS)
 
 
@@ -40,10 +41,12 @@ def applications_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def applications_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and columns of the applications table."""
     return profile.table_shape(applications(spark, folder))
 
 
 def applications_class_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each ``loan_status`` value, largest first: the class imbalance."""
     return profile.class_distribution(applications(spark, folder), LABEL)
 
 
@@ -53,14 +56,17 @@ def applications_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def applications_split_quotas(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class train, validation and test counts the 64/16/20 split must produce."""
     return quota_frame(applications(spark, folder), LABEL, **RATIOS)
 
 
 def applications_split_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and class mix of each set of the 64/16/20 split."""
     return profile.split_report(applications_split(spark, folder), LABEL)
 
 
 def applications_share_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each set's class shares stray from the whole table's."""
     return profile.share_drift(applications_split(spark, folder), LABEL)
 
 
@@ -77,6 +83,7 @@ def applications_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def applications_bernoulli_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 64/16/20 split by one seeded draw per row, without class quotas."""
     return bernoulli_split(applications(spark, folder), seed=SEED, **RATIOS)
 
 

@@ -41,6 +41,7 @@ def orders_split_write_readback(spark: SparkSession, folder: str, path: str | No
 
 
 def labels_toxic_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each ``toxic`` value in labels, largest first."""
     return profile.class_distribution(read_table(spark, folder, "labels"), "toxic")
 
 
@@ -51,12 +52,14 @@ def labels_toxic_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labels_toxic_split_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed 64/16/20 split of labels on ``toxic`` and the size and class mix of each set."""
     labels = read_table(spark, folder, "labels")
     labelled = stratified_split(labels, "toxic", key="doc_id", seed=SEED, **RATIOS)
     return profile.split_report(labelled, "toxic")
 
 
 def lineitem_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and columns of lineitem."""
     return profile.table_shape(read_table(spark, folder, "lineitem"))
 
 

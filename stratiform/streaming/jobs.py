@@ -103,6 +103,7 @@ def running_token_census(
 
 
 def current_token_census(spark: SparkSession, sink: str) -> DataFrame:
+    """Token counts per column and token, summed over all committed batches."""
     return (
         read_batches(spark, sink)
         .groupBy("column_name", "token")

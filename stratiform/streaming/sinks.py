@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Write one micro-batch to its own folder, replacing an earlier attempt of the same batch."""
     df.write.mode("overwrite").parquet(f"{sink}/batch_id={int(batch_id)}")
 
 
