@@ -34,6 +34,7 @@ from stratiform.operators.quotas import (
     check_fraction,
     check_ratios,
     holdout_quotas,
+    quota_cuts,
     split_quotas,
 )
 
@@ -369,8 +370,7 @@ def stratified_split(
     check_ratios(train, val, test)
     check_split_input(df, label, key)
     counts = class_counts(df, label)
-    quotas = split_quotas(counts, train, val, test)
-    cuts = {q.label: (q.n_test, q.n_test + q.n_val) for q in quotas}
+    cuts = quota_cuts(split_quotas(counts, train, val, test))
     return assign_by_cuts(df, label, cuts, ("test", "val"), "train", seed, key, exact_rows, counts)
 
 

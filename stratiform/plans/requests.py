@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from stratiform.operators.quotas import (
     RATIO_TOLERANCE,
     holdout_quotas,
+    quota_cuts,
     relative_val_fraction,
     split_quotas,
 )
@@ -152,7 +153,7 @@ def run_split_requests(spark: SparkSession, folder: str) -> DataFrame:
             continue
         target = req["target_column"]
         quotas = split_quotas(profiles[target]["classes"], req["train_size"], req["val_size"], req["test_size"])
-        cuts = {q.label: (q.n_test, q.n_test + q.n_val) for q in quotas}
+        cuts = quota_cuts(quotas)
         labelled = assign_by_cuts(
             table,
             target,
