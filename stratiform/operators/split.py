@@ -72,6 +72,13 @@ def check_split_input(df: DataFrame, label: str, key: str | None = None) -> None
         raise ValueError(f"label column {label!r} must have an atomic type")
 
 
+def class_count_frame(df: DataFrame, label: str) -> DataFrame:
+    """Rows per label value (nulls included) as a DataFrame; reads only the label column."""
+    if label not in df.columns:
+        raise ValueError(f"label column {label!r} is not a column of the input {df.columns}")
+    return df.groupBy(_quoted(label).alias(_LBL)).agg(F.count(F.lit(1)).alias("n"))
+
+
 def class_counts(df: DataFrame, label: str, max_classes: int = DEFAULT_MAX_CLASSES) -> dict:
     """Rows per label value, collected to the driver (bounded by ``max_classes``).
 
@@ -79,15 +86,7 @@ def class_counts(df: DataFrame, label: str, max_classes: int = DEFAULT_MAX_CLASS
     label with more distinct values than ``max_classes`` (an identifier is not
     a class label).
     """
-    if label not in df.columns:
-        raise ValueError(f"label column {label!r} is not a column of the input {df.columns}")
-    lbl = _quoted(label)
-    rows = (
-        df.groupBy(lbl.alias(_LBL))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .limit(max_classes + 1)
-        .collect()
-    )
+    rows = class_count_frame(df, label).limit(max_classes + 1).collect()
     if len(rows) > max_classes:
         raise ValueError(
             f"label {label!r} has more than {max_classes} distinct values; it looks like an identifier"

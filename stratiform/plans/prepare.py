@@ -36,3 +36,26 @@ def prepare_dataset(
     check_ratios(train, val, test)
     labelled = stratified_split(df, label, train=train, val=val, test=test, seed=seed, key=key)
     return Prepared(labelled, split_report(labelled, label))
+
+
+def prepare_csv(
+    spark,
+    path: str,
+    label: str = "loan_status",
+    train: float = 0.64,
+    val: float = 0.16,
+    test: float = 0.2,
+    seed: int = 42,
+    key: str | None = None,
+) -> Prepared:
+    """Load a folder of CSV files, split it stratified on ``label`` and report on the sets.
+
+    Ratios are checked before anything is read. The loaded table is written
+    once to the checkpoint folder, since the split scans it several times.
+    """
+    from stratiform.sources.csv_scan import csv_scan
+    from stratiform.sources.scratch import materialize
+
+    check_ratios(train, val, test)
+    table = materialize(csv_scan(spark, path), "loaded-csv")
+    return prepare_dataset(table, label, train=train, val=val, test=test, seed=seed, key=key)
