@@ -128,10 +128,15 @@ def locate_cut_positions(
     }
     if not state:
         return {}
+    # A bucket that stops shrinking is dominated by copies of one row; the
+    # exact step counts distinct positions, so it needs no further levels.
+    settled: set = set()
     prefix_len = 0
-    while prefix_len < HASH_LEN and any(size > exact_rows for _, _, size in state.values()):
+    while prefix_len < HASH_LEN:
+        big = {k: v for k, v in state.items() if v[2] > exact_rows and k not in settled}
+        if not big:
+            break
         new_len = min(prefix_len + PREFIX_STEP, HASH_LEN)
-        big = {k: v for k, v in state.items() if v[2] > exact_rows}
         groups = sorted({(k[0], v[0]) for k, v in big.items()}, key=repr)
         group_df = _small_frame(
             label_frame_source, label, [list(g) for g in groups],
@@ -169,7 +174,11 @@ def locate_cut_positions(
             .collect()
         )
         for row in hits:
-            state[(row[_LBL], row[_RANK])] = (row[_BKT], int(row[_OFF]), int(row["n"]))
+            k = (row[_LBL], row[_RANK])
+            size = int(row["n"])
+            if prefix_len > 0 and 2 * size > state[k][2]:
+                settled.add(k)
+            state[k] = (row[_BKT], int(row[_OFF]), size)
         prefix_len = new_len
 
     # Exact step: rank the distinct positions inside each cut bucket.
