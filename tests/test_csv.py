@@ -1,6 +1,7 @@
 """CSV loading: records from lines, header names, tokens, inference, ragged rows."""
 
 import csv
+from collections import Counter
 import io
 
 import pytest
@@ -204,3 +205,56 @@ def test_inferred_extract_types(spark, data_dir):
     assert [(r["column_name"], r["data_type"]) for r in rows] == [
         (f.name, f.dataType.simpleString()) for f in extracts.EXTRACT_SCHEMA.fields
     ]
+
+
+def python_file_records(lines):
+    """Per file: header fields and (start line, fields) of every non-blank data record."""
+    files = {}
+    for name, group in lines.groupby("file_name"):
+        ordered = group.sort_values("line_no")
+        text = "\n".join(line[:-1] if line.endswith("\r") else line for line in ordered["line"])
+        reader = csv.reader(io.StringIO(text, newline=""), strict=True)
+        header, records = None, []
+        for fields in reader:
+            start = reader.line_num - sum(f.count("\n") for f in fields)
+            if header is None:
+                header = fields
+            elif fields:
+                records.append((start, fields))
+        files[name] = (header, records)
+    return files
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_audit_census_and_file_shares_brute_force(spark, data_dir, sf):
+    folder = str(data_dir / sf)
+    lines = spark.read.parquet(f"{folder}/credit_csv_lines.parquet").toPandas()
+    files = python_file_records(lines)
+
+    audit = sorted(tuple(r) for r in extracts.csv_row_audit(spark, folder).collect())
+    want_audit = sorted(
+        (name, start, len(fields), len(header), "short" if len(fields) < len(header) else "long")
+        for name, (header, records) in files.items()
+        for start, fields in records
+        if len(fields) != len(header)
+    )
+    assert audit == want_audit
+
+    census = {(r["column_name"], r["token"]): r["n"] for r in extracts.null_token_census_job(spark, folder).collect()}
+    want_census = Counter(
+        (header[i], value)
+        for header, records in files.values()
+        for _, fields in records
+        for i, value in enumerate(fields[: len(header)])
+        if value in NULL_TOKENS
+    )
+    assert census == dict(want_census)
+
+    shares = {(r["file_name"], r["label"]): (r["n"], r["n_file"]) for r in extracts.class_distribution_by_file(spark, folder).collect()}
+    want = {}
+    for name, (header, records) in files.items():
+        pos = header.index("loan_status")
+        labels = [f[pos] for _, f in records if len(f) <= len(header) and len(f) > pos and f[pos] not in NULL_TOKENS]
+        for label, n in Counter(labels).items():
+            want[(name, label)] = (n, len(labels))
+    assert shares == want
