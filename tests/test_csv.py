@@ -115,7 +115,7 @@ def test_lines_numbered_across_blocks(spark, tmp_path):
 
 
 def python_records(lines):
-    """Reference parse of each file with Python's csv module (RFC 4180 quoting)."""
+    """Brute-force parse of each file with Python's csv module (RFC 4180 quoting)."""
     out = []
     for name, group in lines.groupby("file_name"):
         text = "\n".join(line[:-1] if line.endswith("\r") else line for line in group.sort_values("line_no")["line"])
