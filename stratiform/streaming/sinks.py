@@ -17,9 +17,32 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{sink}/batch_id={int(batch_id)}")
 
 
+def committed_batches(spark: SparkSession, sink: str) -> list[str]:
+    """Folders of the batches whose write completed (they carry the success marker)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(sink)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    folders = []
+    for status in fs.listStatus(root):
+        path = status.getPath()
+        if status.isDirectory() and path.getName().startswith("batch_id="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+                folders.append(path.toString())
+    return sorted(folders)
+
+
 def read_batches(spark: SparkSession, sink: str) -> DataFrame:
-    """All committed batches of a sink, with their ``batch_id``."""
-    return spark.read.option("basePath", sink).parquet(f"{sink}/batch_id=*")
+    """All committed batches of a sink, with their ``batch_id``.
+
+    A batch folder without the success marker is an interrupted attempt that
+    the restarted query replaces; it is never read.
+    """
+    folders = committed_batches(spark, sink)
+    if not folders:
+        raise FileNotFoundError(f"no committed batches under {sink}")
+    return spark.read.option("basePath", sink).parquet(*folders)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], batch_col: str = "batch_id") -> DataFrame:
