@@ -157,8 +157,9 @@ def prepare_from_extracts(
     """Load extracts (quarantining surplus-field and unlabelled records), split, report."""
     ratios = ratios or RATIOS
     check_ratios(ratios["train"], ratios["val"], ratios["test"])
+    # The loader stages the parsed records, so the table reads them, not the raw lines.
     result = load_records(assemble_records(lines), on_surplus="quarantine", provenance=True)
-    table = materialize(result.table, "loaded-extracts")
+    table = result.table
     unlabelled = table.where(F.col(label).isNull()).select(
         F.col("source_file").alias("file_name"),
         F.col("source_line").alias("line_no"),

@@ -50,12 +50,12 @@ def prepare_csv(
 ) -> Prepared:
     """Load a folder of CSV files, split it stratified on ``label`` and report on the sets.
 
-    Ratios are checked before anything is read. The loaded table is written
-    once to the checkpoint folder, since the split scans it several times.
+    Ratios are checked before anything is read. The loader stages the parsed
+    records in the checkpoint folder, so the split's several scans read them
+    rather than re-parsing the files.
     """
     from stratiform.sources.csv_scan import csv_scan
-    from stratiform.sources.scratch import materialize
 
     check_ratios(train, val, test)
-    table = materialize(csv_scan(spark, path), "loaded-csv")
+    table = csv_scan(spark, path)
     return prepare_dataset(table, label, train=train, val=val, test=test, seed=seed, key=key)

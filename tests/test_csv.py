@@ -258,3 +258,18 @@ def test_audit_census_and_file_shares_brute_force(spark, data_dir, sf):
         for label, n in Counter(labels).items():
             want[(name, label)] = (n, len(labels))
     assert shares == want
+
+
+def test_prepare_from_extracts_counts_are_quotas(spark, data_dir):
+    from stratiform.operators.quotas import split_quotas
+
+    folder = str(data_dir / "sf0.01")
+    lines = spark.read.parquet(f"{folder}/credit_csv_lines.parquet")
+    loaded = extracts.load_extracts(lines, on_surplus="quarantine").table.where("loan_status IS NOT NULL")
+    counts = {r["loan_status"]: r["count"] for r in loaded.groupBy("loan_status").count().collect()}
+    want = {}
+    for q in split_quotas(counts, 0.64, 0.16, 0.2):
+        want.update({("train", q.label): q.n_train, ("val", q.label): q.n_val, ("test", q.label): q.n_test})
+    report = extracts.prepare_from_csv_extracts(spark, folder).collect()
+    assert {(r["split"], r["label"]): r["n"] for r in report} == {k: v for k, v in want.items() if v}
+    assert {r["n_cols"] for r in report} == {15}
