@@ -374,6 +374,11 @@ def stratified_split(
     ``val / (train + val)``. Returns the input columns plus ``split``
     (``'train'``, ``'val'`` or ``'test'``); per class the counts equal
     :func:`split_quotas_of`. Ratios are validated before any data is read.
+
+    ``key`` names a unique column; membership then depends only on the key,
+    the label, the class counts and the seed. Without a key the row's values
+    are its identity, and exact copies count as one position. Rows that share
+    a key are handled like copies: the counts stay exact.
     """
     check_ratios(train, val, test)
     check_split_input(df, label, key)
