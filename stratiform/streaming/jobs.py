@@ -20,7 +20,7 @@ from stratiform.operators.nulls import census_by_position
 from stratiform.operators.split import bernoulli_split
 from stratiform.sources.csv_load import load_records
 from stratiform.sources.csv_scan import file_records
-from stratiform.sources.extracts import common_header, data_records
+from stratiform.sources.extracts import common_header, data_records, file_headers
 from stratiform.streaming.sinks import latest_per_key, read_batches, write_batch
 
 
@@ -60,6 +60,11 @@ def current_class_distribution(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
+def has_header(records: DataFrame) -> bool:
+    """Whether any file of the batch has a header line (empty files have none)."""
+    return file_headers(records).limit(1).count() > 0
+
+
 def _batch_files(batch: DataFrame) -> list[str]:
     # The paths of one micro-batch: bounded by maxFilesPerTrigger.
     return sorted(r["path"] for r in batch.select("path").collect())
@@ -85,8 +90,10 @@ def running_token_census(
         if not files:
             return
         # The batch's records are parsed once and kept while the batch runs.
-        records = file_records(spark, files).persist()
+        records = file_records(spark, files, require_lines=False).persist()
         try:
+            if not has_header(records):
+                return
             header = common_header(records)
             partial = census_by_position(data_records(records), len(header), tokens)
             names = F.array(*[F.lit(n) for n in header])
@@ -134,8 +141,10 @@ def ingest_extracts(
         files = _batch_files(batch)
         if not files:
             return
-        records = file_records(spark, files).persist()
+        records = file_records(spark, files, require_lines=False).persist()
         try:
+            if not has_header(records):
+                return
             result = load_records(records, schema=schema, on_surplus="quarantine", provenance=True, stage=False)
             rows = result.table.withColumn("source_file", F.regexp_extract("source_file", r"[^/]+$", 0))
             write_batch(rows.drop("source_line", "source_text"), table, batch_id)

@@ -125,3 +125,15 @@ def test_census_and_ingest_per_file(spark, tmp_path):
     ]
     rejected = read_batches(spark, quarantine).collect()
     assert [(r["line_no"], r["raw_text"]) for r in rejected] == [(6, "4,5,6,7")]
+
+
+def test_empty_file_does_not_stop_the_stream(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.csv").write_text("x,y\n1,NA\n")
+    (landing / "empty.csv").write_text("")
+    sink = str(tmp_path / "census")
+    jobs.running_token_census(
+        file_arrivals(spark, str(landing), max_files_per_trigger=1), sink, str(tmp_path / "c")
+    ).awaitTermination()
+    assert [tuple(r) for r in jobs.current_token_census(spark, sink).collect()] == [("y", "NA", 1)]
