@@ -1,0 +1,36 @@
+"""Prepare labelled tables for modelling on Spark: load CSV, split exactly, report, write.
+
+The most used functions, importable from the package itself::
+
+    from stratiform import csv_scan, stratified_split, split_report, write_splits
+"""
+
+from stratiform.operators.inference import infer_types
+from stratiform.operators.nulls import normalize_nulls
+from stratiform.operators.profile import class_distribution, split_report, table_shape
+from stratiform.operators.split import (
+    bernoulli_split,
+    split_views,
+    stratified_holdout,
+    stratified_split,
+)
+from stratiform.plans.prepare import prepare_csv, prepare_dataset
+from stratiform.sources.csv_scan import csv_scan
+from stratiform.sources.sinks import read_splits, write_splits
+
+__all__ = [
+    "bernoulli_split",
+    "class_distribution",
+    "csv_scan",
+    "infer_types",
+    "normalize_nulls",
+    "prepare_csv",
+    "prepare_dataset",
+    "read_splits",
+    "split_report",
+    "split_views",
+    "stratified_holdout",
+    "stratified_split",
+    "table_shape",
+    "write_splits",
+]
