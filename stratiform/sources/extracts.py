@@ -1,20 +1,22 @@
 """CSV records from physical lines, at any file size.
 
 Input is one row per physical line: ``(file_name, line_no, line)``, as a
-table of delivered extracts holds them or as :func:`stratiform.sources.text_files.read_lines`
+table of delivered extracts holds them or as :func:`stratiform.sources.text_files.read_raw_lines`
 reads them from a folder. A record may span several lines when a quoted
 field holds a line break; a line starts a new record exactly when the number
 of quote characters before it in its file is even.
 
-Lines are shuffled once, by (file, block of 65,536 lines), so a file holding
-a large share of all lines is spread over many tasks. One window pass per
-block computes, for every line, the quotes before it within the block and
-how many lines so far have an even or an odd count. A small table of blocks
-then carries, per block, the quote parity at its start and the number of
-records started before it (running sums over the blocks of each file). With
-it every line knows whether it starts a record and which record it belongs
-to. Lines are gathered into records within their block; only the lines of
-records that cross a block edge are gathered a second time.
+Lines are shuffled once, by (file, block of lines), so a file holding a large
+share of all lines is spread over many tasks. One window pass per block
+computes, for every line, the quotes before it within the block and how many
+lines so far have an even or an odd count. A small table of blocks then
+carries, per block, the quote parity at its start and the number of records
+started before it (running sums over the blocks of each file). With it every
+line knows whether it starts a record and which record it belongs to.
+
+A line that starts a record and holds an even number of quotes is a whole
+record. Only the lines of multi-line records, which are rare, are gathered
+by (file, record) in a second, small shuffle.
 """
 
 from __future__ import annotations
@@ -35,13 +37,13 @@ def number_lines(
     block_col: str | None = None,
     order_col: str | None = None,
 ) -> DataFrame:
-    """Physical lines with ``record_no`` (1-based within the file) and ``at_edge``.
+    """Physical lines with ``record_no`` (1-based within the file) and ``whole``.
 
     Lines are ordered within a file by ``line_no_col``, blocked by
     ``line_no // block_size``. Alternatively ``block_col`` (non-decreasing
     along the file, such as a file split's byte offset) and ``order_col``
     (order within a block) give the order, and ``line_no`` is computed.
-    ``at_edge`` marks lines of records that cross a block boundary.
+    ``whole`` marks lines that are a complete record by themselves.
     """
     order = order_col or line_no_col
     cols = [
@@ -74,32 +76,24 @@ def number_lines(
         F.count(F.lit(1)).alias("n_lines"),
     )
     earlier = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    nxt = Window.partitionBy("file_name").orderBy("blk")
     blocks = blocks.withColumn("p", F.coalesce(F.sum("t").over(earlier), F.lit(0)) % 2)
     blocks = blocks.withColumn("starts", F.when(F.col("p") == 0, F.col("e")).otherwise(F.col("o")))
     blocks = blocks.withColumn("starts_before", F.coalesce(F.sum("starts").over(earlier), F.lit(0)))
     blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
-    blocks = blocks.withColumn(
-        "p_next", F.coalesce(F.lead("p").over(nxt), F.lit(0))
-    ).select("file_name", "blk", "p", "starts", "starts_before", "lines_before", "p_next")
+    blocks = blocks.select("file_name", "blk", "p", "starts_before", "lines_before")
     joined = lines_w.join(blocks, ["file_name", "blk"])
     record_no = F.col("starts_before") + F.when(F.col("p") == 0, F.col("run_even")).otherwise(F.col("run_odd"))
-    joined = joined.withColumn("record_no", record_no)
     if "given_line_no" in joined.columns:
         line_no = F.col("given_line_no")
     else:
         line_no = F.col("lines_before") + F.col("rn")
-    crosses_in = (F.col("p") == 1) & (F.col("record_no") == F.col("starts_before"))
-    crosses_out = (F.col("p_next") == 1) & (
-        F.col("record_no") == F.col("starts_before") + F.col("starts")
-    )
+    starts = (F.col("p") + F.col("qb")) % 2 == 0
     return joined.select(
         "file_name",
-        "blk",
         line_no.alias("line_no"),
         "text",
-        "record_no",
-        (crosses_in | crosses_out).alias("at_edge"),
+        record_no.alias("record_no"),
+        (starts & (F.col("q") % 2 == 0)).alias("whole"),
     )
 
 
@@ -120,21 +114,16 @@ def assemble_records(
     Repeated identical lines stay separate records.
     """
     numbered = number_lines(lines, file_col, line_no_col, line_col, block_size, block_col, order_col)
-    part = F.struct("line_no", "text")
-    inner = (
-        numbered.where(~F.col("at_edge"))
-        .groupBy("file_name", "blk", "record_no")
-        .agg(F.min("line_no").alias("line_no"), F.collect_list(part).alias("parts"))
-        .drop("blk")
+    whole = numbered.where(F.col("whole")).select(
+        "file_name", "record_no", "line_no", F.col("text").alias("record")
     )
-    edge = (
-        numbered.where(F.col("at_edge"))
+    parts = (
+        numbered.where(~F.col("whole"))
         .groupBy("file_name", "record_no")
-        .agg(F.min("line_no").alias("line_no"), F.collect_list(part).alias("parts"))
+        .agg(F.min("line_no").alias("line_no"), F.collect_list(F.struct("line_no", "text")).alias("parts"))
     )
-    records = inner.unionByName(edge)
-    text = F.array_join(F.transform(F.array_sort("parts"), lambda p: p["text"]), "\n")
-    return records.select("file_name", "record_no", "line_no", text.alias("record"))
+    joined = F.array_join(F.transform(F.array_sort("parts"), lambda p: p["text"]), "\n")
+    return whole.unionByName(parts.select("file_name", "record_no", "line_no", joined.alias("record")))
 
 
 def header_names(fields: Column) -> Column:
