@@ -159,3 +159,28 @@ def split_leakage_check(spark: SparkSession, folder: str) -> DataFrame:
     copies = group_spread(labelled, row_digest(content)).select(F.lit("identical_rows").alias("check"), "*")
     applicants = group_spread(labelled, F.col("applicant_id")).select(F.lit("same_applicant").alias("check"), "*")
     return copies.unionByName(applicants)
+
+
+def split_stability_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the keyless split gives every row the same set after the table is rewritten.
+
+    The applications are written again with another file layout (a different
+    number of files, rows in another order) and split again with the same
+    seed. One row: ``n_rows``, ``n_differing`` (labelled rows of one run not
+    matched in the other, as multisets over all columns and the set) and
+    ``stable``. Membership that depended on row order or partitioning would
+    show up here.
+    """
+    from stratiform.plans.checks import multiset_difference
+    from stratiform.sources.scratch import materialize
+
+    source = applications(spark, folder)
+    relaid = materialize(source.repartition(7, F.col("application_id")), "relaid-applications")
+    first = stratified_split(source, LABEL, seed=SEED, **RATIOS)
+    second = stratified_split(relaid, LABEL, seed=SEED, **RATIOS)
+    diff = multiset_difference(first, second)
+    return diff.select(
+        F.col("n_input").alias("n_rows"),
+        (F.col("n_missing") + F.col("n_extra") + F.col("n_multi")).alias("n_differing"),
+        ((F.col("n_missing") + F.col("n_extra") + F.col("n_multi")) == 0).alias("stable"),
+    )
