@@ -9,10 +9,11 @@ of quote characters before it in its file is even.
 Lines are shuffled once, by (file, block of lines), so a file holding a large
 share of all lines is spread over many tasks. One window pass per block
 computes, for every line, the quotes before it within the block and how many
-lines so far have an even or an odd count. A small table of blocks then
-carries, per block, the quote parity at its start and the number of records
-started before it (running sums over the blocks of each file). With it every
-line knows whether it starts a record and which record it belongs to.
+lines so far have an even or an odd count. A small table of blocks, folded
+from each block's quote parities in line order, carries per block the quote
+parity at its start and the number of records started before it (running
+sums over the blocks of each file). With it every line knows whether it
+starts a record and which record it belongs to.
 
 A line that starts a record and holds an even number of quotes is a whole
 record. Only the lines of multi-line records, which are rare, are gathered
@@ -52,7 +53,7 @@ def number_lines(
         strip_line_end(F.col(f"`{line_col}`")).alias("text"),
     ]
     if block_col is not None:
-        cols.append(F.col(f"`{block_col}`").cast("bigint").alias("blk"))
+        cols.append(F.col(f"`{block_col}`").alias("blk"))
     if line_no_col is not None and order_col is None:
         cols.append(F.col(f"`{line_no_col}`").cast("bigint").alias("given_line_no"))
     base = lines.select(*cols)
@@ -69,12 +70,24 @@ def number_lines(
         .withColumn("rn", F.row_number().over(in_block))
         .withColumn("run_odd", F.col("rn") - F.col("run_even"))
     )
-    blocks = lines_w.groupBy("file_name", "blk").agg(
+    # Per block, from the lines themselves (not the window output, so the
+    # window runs once per consumer, not again for this table): the quotes,
+    # the lines, and how many lines have an even number of quotes before them
+    # within the block, by folding over the block's quote parities in order.
+    parity_fold = F.aggregate(
+        F.array_sort(F.collect_list(F.struct(F.col("__order"), (F.col("q") % 2).alias("s")))),
+        F.struct(F.lit(0).cast("bigint").alias("p"), F.lit(0).cast("bigint").alias("e")),
+        lambda acc, x: F.struct(
+            ((acc["p"] + x["s"]) % 2).alias("p"),
+            (acc["e"] + F.when(acc["p"] == 0, 1).otherwise(0)).alias("e"),
+        ),
+        lambda acc: acc["e"],
+    )
+    blocks = base.groupBy("file_name", "blk").agg(
         F.sum("q").alias("t"),
-        F.sum("even").alias("e"),
-        (F.count(F.lit(1)) - F.sum("even")).alias("o"),
+        parity_fold.alias("e"),
         F.count(F.lit(1)).alias("n_lines"),
-    )
+    ).withColumn("o", F.col("n_lines") - F.col("e"))
     earlier = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("p", F.coalesce(F.sum("t").over(earlier), F.lit(0)) % 2)
     blocks = blocks.withColumn("starts", F.when(F.col("p") == 0, F.col("e")).otherwise(F.col("o")))
