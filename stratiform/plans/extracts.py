@@ -18,7 +18,14 @@ from stratiform.operators.nulls import null_token_census
 from stratiform.operators.quotas import check_ratios
 from stratiform.operators.split import stratified_split
 from stratiform.sources.csv_load import LoadResult, load_records
-from stratiform.sources.extracts import assemble_records, common_header, data_records, file_headers
+from stratiform.sources.extracts import (
+    assemble_records,
+    common_header,
+    common_header_of_lines,
+    data_records,
+    file_headers,
+    first_line_headers,
+)
 from stratiform.sources.scratch import fresh_path, materialize
 from stratiform.sources.tables import read_table
 
@@ -55,6 +62,12 @@ def extract_records(spark: SparkSession, folder: str) -> DataFrame:
     return assemble_records(read_table(spark, folder, LINES))
 
 
+def extract_header(spark: SparkSession, folder: str, records: DataFrame) -> list[str]:
+    """The header shared by all extracts: from first lines when possible, else from the records."""
+    header = common_header_of_lines(read_table(spark, folder, LINES))
+    return header if header is not None else common_header(records)
+
+
 def resolve_csv_header(spark: SparkSession, folder: str) -> DataFrame:
     """Per file and header field: the final column name (blank and repeated names made distinct)."""
     headers = file_headers(extract_records(spark, folder))
@@ -66,7 +79,10 @@ def resolve_csv_header(spark: SparkSession, folder: str) -> DataFrame:
 def csv_row_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every data record whose field count differs from its file's header."""
     records = extract_records(spark, folder)
-    expected = file_headers(records).select("file_name", F.size("columns").cast("bigint").alias("n_expected"))
+    heads = first_line_headers(read_table(spark, folder, LINES))
+    if heads.where("open_quote").limit(1).count() > 0:
+        heads = file_headers(records)
+    expected = heads.select("file_name", F.size("columns").cast("bigint").alias("n_expected"))
     data = data_records(records).select("file_name", "line_no", F.size("fields").cast("bigint").alias("n_fields"))
     widths = expected.select("n_expected").distinct().limit(2).collect()
     if len(widths) == 1:
@@ -90,13 +106,13 @@ def csv_row_audit(spark: SparkSession, folder: str) -> DataFrame:
 def null_token_census_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per column and token, fields holding the token (surplus and repeated records included)."""
     records = extract_records(spark, folder)
-    header = common_header(records)
+    header = extract_header(spark, folder, records)
     return null_token_census(data_records(records), header, NULL_TOKENS)
 
 
 def _records_within_header(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
     records = extract_records(spark, folder)
-    header = common_header(records)
+    header = extract_header(spark, folder, records)
     data = data_records(records).where(F.size("fields") <= len(header))
     return data, header
 

@@ -198,3 +198,33 @@ def common_header(records: DataFrame) -> list[str]:
             f"files have different headers, e.g. {headers[0]['columns']} and {headers[1]['columns']}"
         )
     return list(headers[0]["columns"])
+
+
+def first_line_headers(
+    lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no", line_col: str = "line"
+) -> DataFrame:
+    """Per file: ``file_name``, ``columns`` from its first line, and ``open_quote``.
+
+    Reads only line 1 of each file (a filter the Parquet scan applies), so
+    it is cheap. ``open_quote`` is true when the first line leaves a quote
+    open, i.e. the header continues on the next line and needs the records.
+    """
+    text = strip_line_end(F.col(f"`{line_col}`"))
+    return lines.where(F.col(f"`{line_no_col}`") == 1).select(
+        F.col(f"`{file_col}`").alias("file_name"),
+        header_names(split_fields(text)).alias("columns"),
+        (quote_count(text) % 2 == 1).alias("open_quote"),
+    )
+
+
+def common_header_of_lines(lines: DataFrame, **cols) -> list[str] | None:
+    """The header every file shares, read from first lines; None when a header spans lines."""
+    heads = first_line_headers(lines, **cols)
+    rows = heads.groupBy("columns").agg(F.max("open_quote").alias("open")).limit(3).collect()
+    if any(r["open"] for r in rows):
+        return None
+    if not rows:
+        raise ValueError("no header line found: the input has no records")
+    if len(rows) > 1:
+        raise ValueError(f"files have different headers, e.g. {rows[0]['columns']} and {rows[1]['columns']}")
+    return list(rows[0]["columns"])
