@@ -185,7 +185,7 @@ def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
         links = _labelled(links.withColumnRenamed(end, "id"), components).drop("id")
         links = links.withColumnRenamed("component", end)
     wider = connected_components(links)
-    kept = components.join(wider.withColumnsRenamed({"id": "component", "component": "wider"}), "component", "left")
+    kept = components.join(wider.select(F.col("id").alias("component"), F.col("component").alias("wider")), "component", "left")
     kept = kept.select("id", F.coalesce("wider", "component").alias("component"))
     return kept.union(wider.join(components.select("id"), "id", "left_anti").select("id", "component"))
 
