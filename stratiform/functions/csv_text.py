@@ -41,9 +41,9 @@ NULL_TOKENS = (
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 # An optionally signed integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number with optional exponent, or infinity in any case, optionally signed.
-NUMBER_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
+NUMBER_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))\z"
 # The spellings of a boolean.
 BOOLEAN_VALUES = ("True", "TRUE", "true", "False", "FALSE", "false")
 

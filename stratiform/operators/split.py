@@ -16,8 +16,7 @@ How rows are assigned, at any scale:
    extra narrow scan per refinement level, not a sort of the class.
 
 Exact copies of a row share one position. If a cut falls inside a group of
-copies, the copies are numbered by input partition (counts per partition,
-then a running offset) and exactly the right number goes to each side.
+copies, the group is counted and exactly the right number goes to each side.
 """
 
 from __future__ import annotations
@@ -28,7 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratiform.functions.ordering import HASH_LEN, position_column, uniform_draw
+from stratiform.functions.ordering import HASH_LEN, position_column, row_digest, uniform_draw
+from stratiform.operators.copies import number_copies
 from stratiform.operators.quotas import (
     SplitQuota,
     check_fraction,
@@ -40,7 +40,8 @@ from stratiform.operators.quotas import (
 
 SPLIT_COLUMN = "split"
 SPLIT_NAMES = ("train", "val", "test")
-DEFAULT_MAX_CLASSES = 100_000
+# Tables of one row per class or cut are broadcast up to this many rows.
+BROADCAST_CLASSES = 200_000
 # A cut bucket is ranked exactly once it holds at most this many rows.
 DEFAULT_EXACT_ROWS = 65_536
 PREFIX_STEP = 3  # hex digits per refinement level: 4,096 buckets
@@ -52,7 +53,7 @@ _BKT = "__strat_bucket"
 _CUM = "__strat_cum"
 _OFF = "__strat_offset"
 _RANK = "__strat_rank"
-_PID = "__strat_pid"
+_SAME = "__strat_same"
 _STRADDLE = "__straddle"
 
 
@@ -79,20 +80,13 @@ def class_count_frame(df: DataFrame, label: str) -> DataFrame:
     return df.groupBy(_quoted(label).alias(_LBL)).agg(F.count(F.lit(1)).alias("n"))
 
 
-def class_counts(df: DataFrame, label: str, max_classes: int = DEFAULT_MAX_CLASSES) -> dict:
-    """Rows per label value, collected to the driver (bounded by ``max_classes``).
+def class_counts(df: DataFrame, label: str) -> dict:
+    """Rows per label value, collected to the driver: one number per class.
 
-    Raises ``ValueError`` for a missing label column, a null or NaN label, or a
-    label with more distinct values than ``max_classes`` (an identifier is not
-    a class label).
+    Raises ``ValueError`` for a missing label column or a null or NaN label.
     """
-    rows = class_count_frame(df, label).limit(max_classes + 1).collect()
-    if len(rows) > max_classes:
-        raise ValueError(
-            f"label {label!r} has more than {max_classes} distinct values; it looks like an identifier"
-        )
     counts = {}
-    for row in rows:
+    for row in class_count_frame(df, label).toLocalIterator():
         value = row[_LBL]
         if value is None:
             raise ValueError(f"label column {label!r} has {row['n']} null value(s)")
@@ -102,9 +96,17 @@ def class_counts(df: DataFrame, label: str, max_classes: int = DEFAULT_MAX_CLASS
     return counts
 
 
+def check_key_values(df: DataFrame, key: str | None) -> None:
+    """Refuse null keys, which would not tell rows apart."""
+    if key is not None and not df.where(_quoted(key).isNull()).isEmpty():
+        raise ValueError(f"key column {key!r} has null values")
+
+
 def _small_frame(df: DataFrame, label: str, rows: list, fields: list[T.StructField]) -> DataFrame:
+    """One row per class or cut; broadcast in joins unless there are very many."""
     schema = T.StructType([T.StructField(_LBL, df.schema[label].dataType, False), *fields])
-    return df.sparkSession.createDataFrame(rows, schema)
+    frame = df.sparkSession.createDataFrame(rows, schema)
+    return F.broadcast(frame) if len(rows) <= BROADCAST_CLASSES else frame
 
 
 def locate_cut_positions(
@@ -143,7 +145,7 @@ def locate_cut_positions(
             [T.StructField(_PFX, T.StringType(), False)],
         )
         rows = data.join(
-            F.broadcast(group_df),
+            group_df,
             (data[_LBL] == group_df[_LBL])
             & (F.substring(data[_POS], 1, prefix_len) == group_df[_PFX]),
             "left_semi",
@@ -165,7 +167,7 @@ def locate_cut_positions(
             ],
         )
         hits = (
-            agg.join(F.broadcast(target_df), [_LBL, _PFX])
+            agg.join(target_df, [_LBL, _PFX])
             .where(
                 (F.col(_OFF) + F.col(_CUM) < F.col(_RANK))
                 & (F.col(_RANK) <= F.col(_OFF) + F.col(_CUM) + F.col("n"))
@@ -188,7 +190,7 @@ def locate_cut_positions(
         [T.StructField(_PFX, T.StringType(), False)],
     )
     rows = data.join(
-        F.broadcast(group_df),
+        group_df,
         (data[_LBL] == group_df[_LBL])
         & (F.substring(data[_POS], 1, F.length(group_df[_PFX])) == group_df[_PFX]),
         "inner",
@@ -206,7 +208,7 @@ def locate_cut_positions(
         ],
     )
     hits = (
-        agg.join(F.broadcast(target_df), [_LBL, _PFX])
+        agg.join(target_df, [_LBL, _PFX])
         .where(
             (F.col(_OFF) + F.col(_CUM) < F.col(_RANK))
             & (F.col(_RANK) <= F.col(_OFF) + F.col(_CUM) + F.col("n"))
@@ -247,8 +249,9 @@ def assign_by_cuts(
     cut get ``names[0]``, up to the second ``names[1]``, and so on; later ranks
     get ``default``.
     """
+    check_key_values(df, key)
     columns = df.columns
-    data = df.select(_quoted(label).alias(_LBL), position_column(columns, seed, key).alias(_POS))
+    data = df.select(_quoted(label).alias(_LBL), position_column(df.schema.fields, seed, key).alias(_POS))
     targets = {lbl: sorted({c for c in cut_list if c >= 1}) for lbl, cut_list in cuts.items()}
     if class_sizes is None:
         class_sizes = class_counts(df, label)
@@ -294,45 +297,36 @@ def assign_by_cuts(
     helper = [f.name for f in fields]
     assigned = (
         df.withColumn(_LBL, _quoted(label))
-        .withColumn(_POS, position_column(columns, seed, key))
-        .join(F.broadcast(thresholds), _LBL, "left")
+        .withColumn(_POS, position_column(df.schema.fields, seed, key))
+        .join(thresholds, _LBL, "left")
         .withColumn(SPLIT_COLUMN, split_expr)
     )
     out_cols = [_quoted(c) for c in columns] + [F.col(SPLIT_COLUMN)]
     if not straddles:
         return assigned.select(*out_cols)
 
-    # Copies of one row straddling a cut: number them by input partition.
+    # Rows that share a position and straddle a cut: equal rows are counted, different ones
+    # ordered by content, and every set gets as many as its ranks take.
     strad_fields = [
         T.StructField(_POS, T.StringType(), False),
         T.StructField(_OFF, T.LongType(), False),
     ] + [T.StructField(f"__strat_c{k}", T.LongType(), False) for k in range(n_cuts)]
     strad_df = _small_frame(df, label, list(straddles.values()), strad_fields)
-    pending = (
-        assigned.where(F.col(SPLIT_COLUMN) == _STRADDLE)
-        .drop(*helper, SPLIT_COLUMN)
-        .withColumn(_PID, F.spark_partition_id())
+    pending = assigned.where(F.col(SPLIT_COLUMN) == _STRADDLE)
+    groups = pending.groupBy(_LBL, _POS, row_digest(df.schema.fields).alias(_SAME)).agg(
+        F.count(F.lit(1)).alias("__strat_n"), F.first(F.struct(*(_quoted(c) for c in columns))).alias("__strat_row")
     )
-    per_part = pending.groupBy(_LBL, _POS, _PID).agg(F.count(F.lit(1)).alias("n"))
-    per_part = per_part.withColumn(
-        _CUM, F.sum("n").over(Window.partitionBy(_LBL, _POS).orderBy(_PID)) - F.col("n")
-    ).drop("n")
-    numbered = (
-        pending.join(per_part, [_LBL, _POS, _PID])
-        .join(F.broadcast(strad_df), [_LBL, _POS])
-        .withColumn(
-            "__strat_rn",
-            F.row_number().over(Window.partitionBy(_LBL, _POS, _PID).orderBy(_PID)),
-        )
-        .withColumn(_RANK, F.col(_OFF) + F.col(_CUM) + F.col("__strat_rn"))
-    )
-    rank_expr = None
-    for k in range(n_cuts):
-        cond = F.col(_RANK) <= F.col(f"__strat_c{k}")
-        rank_expr = F.when(cond, F.lit(names[k])) if rank_expr is None else rank_expr.when(cond, F.lit(names[k]))
-    numbered = numbered.withColumn(SPLIT_COLUMN, rank_expr.otherwise(F.lit(default)))
+    before = Window.partitionBy(_LBL, _POS).orderBy(_SAME).rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.withColumn(_CUM, F.coalesce(F.sum("__strat_n").over(before), F.lit(0)))
+    numbered = number_copies(groups.join(strad_df, [_LBL, _POS]), F.col("__strat_n"), "__strat_copy")
+    rank = F.col(_OFF) + F.col(_CUM) + F.col("__strat_copy") + 1
+    rank_expr = F.lit(default)
+    for k in reversed(range(n_cuts)):
+        rank_expr = F.when(rank <= F.col(f"__strat_c{k}"), F.lit(names[k])).otherwise(rank_expr)
+    row = F.col("__strat_row")
+    numbered = numbered.select(*(row.getField(c).alias(c) for c in columns), rank_expr.alias(SPLIT_COLUMN))
     settled = assigned.where(F.col(SPLIT_COLUMN) != _STRADDLE)
-    return settled.select(*out_cols).unionByName(numbered.select(*out_cols))
+    return settled.select(*out_cols).unionByName(numbered)
 
 
 def stratified_holdout(
@@ -423,22 +417,28 @@ def bernoulli_split(
 ) -> DataFrame:
     """Approximate split by one seeded draw per row, with no class quotas.
 
-    A map-only pass: the draw is a hash of the row (or key) and the seed, so
-    reruns and repartitioning never change it. Exact copies get the same draw.
+    The draw depends on the key and the seed, so reruns and repartitioning never change it. Without a
+    key, equal rows are counted and every copy draws for itself. Null keys are refused.
     """
     check_ratios(train, val, test)
     if SPLIT_COLUMN in df.columns:
         raise ValueError(f"the input already has a {SPLIT_COLUMN!r} column, which would be overwritten")
-    u = uniform_draw(df.columns, seed, key)
-    split = (
+    check_key_values(df, key)
+    if key is not None:
+        u = uniform_draw(_quoted(key).cast("string"), seed)
+        return df.withColumn(SPLIT_COLUMN, _split_of_draw(u, train, val))
+    groups = df.groupBy(row_digest(df.schema.fields).alias(_SAME)).agg(
+        F.count(F.lit(1)).alias("__strat_n"), F.first(F.struct(*(_quoted(c) for c in df.columns))).alias("__strat_row")
+    )
+    copies = number_copies(groups, F.col("__strat_n"), "__strat_copy")
+    u = uniform_draw(F.struct(_SAME, "__strat_copy"), seed)
+    row = F.col("__strat_row")
+    return copies.select(*(row.getField(c).alias(c) for c in df.columns), _split_of_draw(u, train, val).alias(SPLIT_COLUMN))
+
+
+def _split_of_draw(u: Column, train: float, val: float) -> Column:
+    return (
         F.when(u < F.lit(float(train)), F.lit("train"))
         .when(u < F.lit(float(train + val)), F.lit("val"))
         .otherwise(F.lit("test"))
     )
-    return df.withColumn(SPLIT_COLUMN, split)
-
-
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int = 42, key: str | None = None) -> DataFrame:
-    """Seeded sample keeping each row with probability ``fraction``, independent of partitioning."""
-    check_fraction(fraction)
-    return df.where(uniform_draw(df.columns, seed, key) < F.lit(float(fraction)))

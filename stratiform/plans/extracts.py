@@ -17,6 +17,7 @@ from stratiform.operators.inference import cast_columns, infer_column_types, sch
 from stratiform.operators.nulls import null_token_census
 from stratiform.operators.quotas import check_ratios
 from stratiform.operators.split import stratified_split
+from stratiform.plans.prepare import Prepared
 from stratiform.sources.csv_load import LoadResult, load_records
 from stratiform.sources.extracts import (
     assemble_records,
@@ -169,8 +170,8 @@ def class_distribution_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_from_extracts(
     lines: DataFrame, rejected_path: str, label: str = LABEL, seed: int = SEED, **ratios
-) -> DataFrame:
-    """Load extracts (quarantining surplus-field and unlabelled records), split, report."""
+) -> Prepared:
+    """Load extracts (quarantining surplus-field and unlabelled records), split them and report."""
     ratios = ratios or RATIOS
     check_ratios(ratios["train"], ratios["val"], ratios["test"])
     # The loader stages the parsed records, so the table reads them, not the raw lines.
@@ -185,11 +186,11 @@ def prepare_from_extracts(
     result.rejected.unionByName(unlabelled).write.parquet(rejected_path)
     rows = table.where(F.col(label).isNotNull()).drop("source_file", "source_line", "source_text")
     labelled = stratified_split(rows, label, seed=seed, **ratios)
-    return profile.split_report(labelled, label)
+    return Prepared(labelled, profile.split_report(labelled, label))
 
 
 def prepare_from_csv_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """From raw extracts to the split report: load, split 64/16/20 on loan_status, report."""
     return prepare_from_extracts(
         read_table(spark, folder, LINES), fresh_path(spark, "rejected-records"), **RATIOS
-    )
+    ).report

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from stratiform.operators import profile
 from stratiform.operators.split import (
-    bernoulli_sample,
     bernoulli_split,
     quota_frame,
     stratified_holdout,
     stratified_split,
 )
+from stratiform.plans.prepare import Prepared, prepare_dataset
 from stratiform.sources.tables import read_table
 
 APPLICATIONS = "credit_applications"
@@ -89,7 +89,7 @@ def applications_bernoulli_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def applications_sampled_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Class shares estimated from a seeded 1% sample instead of a full count."""
-    sample = bernoulli_sample(applications(spark, folder), 0.01, seed=SEED)
+    sample = applications(spark, folder).select(LABEL).sample(0.01, seed=SEED)
     dist = profile.class_distribution(sample, LABEL)
     return dist.select("label", F.col("n").alias("n_sample"), "share")
 
@@ -103,12 +103,14 @@ def split_reassembly_check(spark: SparkSession, folder: str) -> DataFrame:
     return multiset_difference(source, rebuilt)
 
 
-def prepare_loan_splits(spark: SparkSession, folder: str) -> DataFrame:
-    """Split 64/16/20 on ``loan_status`` and report each set's shape and class shares."""
-    from stratiform.plans.prepare import prepare_dataset
+def prepared_loan_book(spark: SparkSession, folder: str) -> Prepared:
+    """The applications split 64/16/20 on ``loan_status``, ready for writing, and the sets' report."""
+    return prepare_dataset(applications(spark, folder), LABEL, seed=SEED, **RATIOS)
+
 
-    prepared = prepare_dataset(applications(spark, folder), LABEL, seed=SEED, **RATIOS)
-    return prepared.report
+def prepare_loan_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape and class shares of each set of :func:`prepared_loan_book`."""
+    return prepared_loan_book(spark, folder).report
 
 
 def write_loan_splits(
@@ -116,9 +118,9 @@ def write_loan_splits(
 ) -> DataFrame:
     """Persist the 64/16/20 split as ``split=train|val|test`` folders and read it back.
 
-    Ratios and classes are validated before anything is written; complete
-    earlier output is never replaced unless ``mode='overwrite'``, the
-    leftovers of a stopped run always are. ``mode='resume'`` makes a rerun
+    Ratios and classes are validated before anything is written; existing
+    output is never replaced unless ``mode='overwrite'``, except for the
+    leftovers of a stopped run of this job. ``mode='resume'`` makes a rerun
     after a stop finish the job (or do nothing if the first run completed).
     """
     from stratiform.sources.scratch import fresh_path
@@ -127,7 +129,7 @@ def write_loan_splits(
     source = applications(spark, folder)
     labelled = stratified_split(source, LABEL, seed=SEED, **RATIOS)
     path = path or fresh_path(spark, "loan-splits")
-    write_splits(labelled, path, mode=mode)
+    write_splits(labelled, path, mode=mode, parameters={"label": LABEL, "seed": SEED, **RATIOS})
     return read_splits(spark, path, source.schema).select(*labelled.columns)
 
 

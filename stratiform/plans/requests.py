@@ -18,16 +18,14 @@ from pyspark.sql import types as T
 from stratiform.operators.quotas import (
     RATIO_TOLERANCE,
     holdout_quotas,
-    quota_cuts,
     relative_val_fraction,
     split_quotas,
 )
-from stratiform.operators.split import DEFAULT_MAX_CLASSES, SPLIT_COLUMN, assign_by_cuts
+from stratiform.operators.split import SPLIT_NAMES
 from stratiform.sources.tables import read_table
 
 REQUESTS = "split_requests"
 APPLICATIONS = "credit_applications"
-MAX_REQUESTS = 100_000
 SEED_MAX = 2**32 - 1
 
 REASONS = (
@@ -42,21 +40,15 @@ REASONS = (
 
 
 def _class_profile(df: DataFrame, label: str) -> dict:
-    """Null count, and class counts when there are at most ``DEFAULT_MAX_CLASSES`` classes."""
-    c = F.col(f"`{label}`")
-    counts = (
-        df.groupBy(c.alias("v"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .limit(DEFAULT_MAX_CLASSES + 1)
-        .collect()
-    )
-    nulls = sum(r["n"] for r in counts if r["v"] is None or (isinstance(r["v"], float) and math.isnan(r["v"])))
-    classes = {r["v"]: r["n"] for r in counts if r["v"] is not None}
-    if len(counts) > DEFAULT_MAX_CLASSES:
-        # Too many classes to list: only the smallest class size decides.
-        smallest = df.groupBy(c).count().agg(F.min("count")).collect()[0][0]
-        return {"nulls": nulls, "classes": None, "smallest": smallest}
-    return {"nulls": nulls, "classes": classes, "smallest": min(classes.values(), default=0)}
+    """Null count, class counts and the smallest class of a label column."""
+    counts = df.groupBy(F.col(f"`{label}`").alias("v")).agg(F.count(F.lit(1)).alias("n")).collect()
+    missing = lambda v: v is None or (isinstance(v, float) and math.isnan(v))
+    classes = {r["v"]: r["n"] for r in counts if not missing(r["v"])}
+    return {
+        "nulls": sum(r["n"] for r in counts if missing(r["v"])),
+        "classes": classes,
+        "smallest": min(classes.values(), default=0),
+    }
 
 
 def _key_unique(df: DataFrame, key: str) -> bool:
@@ -98,7 +90,7 @@ def check_request(request: dict, columns: list[str], profiles, key_checks) -> st
         return "null_label"
     if profile["smallest"] < 2:
         return "class_too_small"
-    if profile["classes"] is None or _quota_problem(profile["classes"], train, val, test):
+    if _quota_problem(profile["classes"], train, val, test):
         return "class_too_small"
     return None
 
@@ -111,9 +103,7 @@ def validate_requests(
     ``profile_cache`` (label column -> class profile) is filled as labels are
     profiled, so callers can reuse the class counts.
     """
-    rows = requests.orderBy("request_id").limit(MAX_REQUESTS + 1).collect()
-    if len(rows) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} requests; validate them in batches")
+    rows = requests.orderBy("request_id").collect()
     profile_cache = {} if profile_cache is None else profile_cache
     key_cache: dict = {}
 
@@ -139,46 +129,36 @@ def validate_split_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_split_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every valid request on the applications; rows per request, split and label.
+    """Set sizes of every valid request on the applications; rows per request, split and label.
 
-    Refused requests are skipped without failing the others. Labels are
-    reported as strings, since requests name columns of different types.
+    The sizes are the request's exact quotas, so each label column is counted once however many requests
+    name it. Refused requests are skipped. Labels are reported as strings, since requests name columns of
+    different types; :func:`stratiform.operators.split.stratified_split` gives the rows of a request.
     """
     table = read_table(spark, folder, APPLICATIONS)
     profiles: dict = {}
     results = validate_requests(read_table(spark, folder, REQUESTS), table, profiles)
-    reports = []
+    sizes: dict[str, list] = {}
     for req, reason in results:
-        if reason is not None:
-            continue
-        target = req["target_column"]
-        quotas = split_quotas(profiles[target]["classes"], req["train_size"], req["val_size"], req["test_size"])
-        cuts = quota_cuts(quotas)
-        labelled = assign_by_cuts(
-            table,
-            target,
-            cuts,
-            ("test", "val"),
-            "train",
-            seed=int(req["random_state"]),
-            key=req["key_column"],
-            class_sizes=profiles[target]["classes"],
-        )
-        reports.append(
-            labelled.groupBy(
-                F.lit(req["request_id"]).cast("bigint").alias("request_id"),
-                F.col(SPLIT_COLUMN).alias("split"),
-                F.col(f"`{req['target_column']}`").cast("string").alias("label"),
-            ).agg(F.count(F.lit(1)).alias("n"))
-        )
-    if not reports:
-        schema = T.StructType(
-            [
-                T.StructField("request_id", T.LongType()),
-                T.StructField("split", T.StringType()),
-                T.StructField("label", T.StringType()),
-                T.StructField("n", T.LongType()),
-            ]
-        )
-        return spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, reports).orderBy("request_id", "split", "label")
+        if reason is None:
+            classes = profiles[req["target_column"]]["classes"]
+            for quota in split_quotas(classes, req["train_size"], req["val_size"], req["test_size"]):
+                counts = zip(SPLIT_NAMES, (quota.n_train, quota.n_val, quota.n_test), strict=True)
+                rows = [(req["request_id"], name, quota.label, n) for name, n in counts if n]
+                sizes.setdefault(req["target_column"], []).extend(rows)
+    empty = spark.createDataFrame([], "request_id bigint, split string, label string, n bigint")
+    reports = [
+        spark.createDataFrame(
+            rows,
+            T.StructType(
+                [
+                    T.StructField("request_id", T.LongType()),
+                    T.StructField("split", T.StringType()),
+                    T.StructField("label", table.schema[target].dataType),
+                    T.StructField("n", T.LongType()),
+                ]
+            ),
+        ).withColumn("label", F.col("label").cast("string"))
+        for target, rows in sizes.items()
+    ]
+    return reduce(DataFrame.unionByName, reports, empty).orderBy("request_id", "split", "label")

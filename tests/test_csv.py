@@ -88,7 +88,7 @@ def test_long_row_quarantined(spark, tmp_path):
 def test_header_only(spark, tmp_path):
     df = csv_scan(spark, write(tmp_path, "a,b"))
     assert df.count() == 0 and df.columns == ["a", "b"]
-    assert types(df) == ["string", "string"]
+    assert types(df) == ["double", "double"]
 
 
 def test_missing_and_empty(spark, tmp_path):

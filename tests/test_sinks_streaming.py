@@ -45,17 +45,31 @@ def test_complete_output_is_not_replaced(spark, loans, tmp_path):
     assert read_splits(spark, path, loans.schema).count() == 120
 
 
-def test_partial_output_is_replaced_and_never_read(spark, loans, tmp_path):
+def test_unrelated_folder_is_left_alone(spark, loans, tmp_path):
     path = tmp_path / "splits"
-    (path / "split=train").mkdir(parents=True)
-    (path / "split=train" / "part-00000-leftover.csv").write_text("id,loan_status\n999,1\n")
-    assert output_state(spark, str(path)) == "partial"
+    path.mkdir()
+    (path / "ledger.csv").write_text("id,loan_status\n999,1\n")
     with pytest.raises(FileNotFoundError):
         read_splits(spark, str(path), loans.schema)
     labelled = stratified_split(loans, "loan_status", key="id")
-    write_splits(labelled, str(path))
-    back = read_splits(spark, str(path), loans.schema)
-    assert back.count() == 120 and back.where("id = 999").count() == 0
+    for mode in ("errorifexists", "resume"):
+        with pytest.raises(FileExistsError):
+            write_splits(labelled, str(path), mode=mode)
+    assert (path / "ledger.csv").read_text().startswith("id,")
+
+
+def test_stopped_write_is_replaced(spark, loans, tmp_path):
+    path = tmp_path / "splits"
+    labelled = stratified_split(loans, "loan_status", key="id")
+    write_splits(labelled, str(path), parameters={"seed": 42})
+    # As if the run had stopped before it committed.
+    (path / "_SUCCESS").rename(tmp_path / "marker")
+    assert output_state(spark, str(path)) == "partial"
+    write_splits(labelled, str(path), parameters={"seed": 42})
+    assert read_splits(spark, str(path), loans.schema).count() == 120
+    write_splits(labelled, str(path), mode="resume", parameters={"seed": 42})
+    with pytest.raises(FileExistsError):
+        write_splits(labelled, str(path), mode="resume", parameters={"seed": 7})
 
 
 def _land(folder, name, df, when):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stratiform.operators.split import (
     bernoulli_split,
+    split_quotas_of,
     split_views,
     stratified_holdout,
     stratified_split,
@@ -133,3 +134,36 @@ def test_bernoulli_split_is_stable(spark, data_dir):
         m = apps.where(F.col("loan_status") == row["loan_status"]).count()
         p = {"train": 0.64, "val": 0.16, "test": 0.2}[row["split"]]
         assert abs(row["count"] - p * m) <= 4 * (m * p * (1 - p)) ** 0.5 + 2
+
+
+def test_rows_that_share_a_key_are_all_kept(spark):
+    rows = spark.range(40_000).selectExpr("id % 5 as k", "cast(id % 4 = 0 as int) as y", "id as payload")
+    done = stratified_split(rows.repartition("k"), "y", key="k")
+    counts = {(r["y"], r["split"]): r["count"] for r in done.groupBy("y", "split").count().collect()}
+    assert counts == {(0, "train"): 19200, (0, "val"): 4800, (0, "test"): 6000,
+                      (1, "train"): 6400, (1, "val"): 1600, (1, "test"): 2000}
+    assert done.select("payload").distinct().count() == 40_000
+
+
+def test_copies_of_a_row_are_split_exactly(spark):
+    rows = spark.range(30_000).selectExpr("1 as a", "map('x', 1) as m", "cast(id % 3 = 0 as int) as y")
+    done = stratified_split(rows, "y")
+    assert {r["split"]: r["count"] for r in done.groupBy("split").count().collect()} == {"train": 19200, "val": 4800, "test": 6000}
+
+
+def test_null_keys_are_refused(spark):
+    rows = spark.range(100).selectExpr("if(id < 3, null, id) as k", "cast(id % 2 as int) as y")
+    with pytest.raises(ValueError, match="null"):
+        stratified_split(rows, "y", key="k")
+
+
+def test_many_classes(spark):
+    rows = spark.range(1_500_000).selectExpr("id % 150000 as y", "id")
+    sizes = split_quotas_of(rows, "y")
+    assert len(sizes) == 150_000 and sum(q.n_test for q in sizes) == 300_000
+
+
+def test_bernoulli_copies_draw_for_themselves(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 2 = 0, -1, id) as a")
+    parts = {r["split"]: r["count"] for r in bernoulli_split(rows).groupBy("split").count().collect()}
+    assert abs(parts["train"] - 12800) <= 274 and sum(parts.values()) == 20_000
