@@ -89,7 +89,10 @@ def marginals(parents: list[int], own: list[float], pair: list[float]) -> list[t
 
 
 def _labels(tree: PageTree, main: Iterable[str]) -> list[float]:
-    """A node is main text if most letters in it and below it are."""
+    """A node is main text if most of its own letters are; without any, if most of those below it are.
+
+    The page as a whole never is, whatever its share of main text.
+    """
     wanted = set(main)
     good = [sum(len(tree.blocks[b]) for b in n.blocks if tree.blocks[b] in wanted) for n in tree.nodes]
     every = [n.letters for n in tree.nodes]
@@ -97,7 +100,8 @@ def _labels(tree: PageTree, main: Iterable[str]) -> list[float]:
     for i in range(len(good) - 1, -1, -1):
         own = sum(len(tree.blocks[b]) for b in tree.nodes[i].blocks)
         kept = sum(len(tree.blocks[b]) for b in tree.nodes[i].blocks if tree.blocks[b] in wanted)
-        labels[i] = float(2 * kept > own if own else 2 * good[i] > every[i])
+        whole = tree.nodes[i].tag in ("html", "body")
+        labels[i] = float(2 * kept > own if own else 2 * good[i] > every[i] and not whole)
         if i:
             good[tree.nodes[i].parent] += good[i]
             every[tree.nodes[i].parent] += every[i]

@@ -1,7 +1,8 @@
 """Removal of repeated passages by content-defined chunks of lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk ends, so chunks depend on their
-own lines only and a passage is cut alike wherever it stands. A long line is a chunk by itself. Chunks that
+A rolling hash over the hashes of neighbouring lines decides where a chunk ends: where it is lower than at
+the lines before and after. So chunks of short lines have two lines or more, three on average, and a
+passage is cut alike wherever it stands. A long line is a chunk by itself. Chunks that
 occur again anywhere in the corpus are removed, except for the first occurrence.
 """
 
@@ -14,8 +15,6 @@ from stratiform.sources.scratch import materialize
 from stratiform.sources.tables import read_table
 
 LONG_LINE_WORDS = 50
-CHUNK_LINES = 2
-"""Average number of short lines in a chunk."""
 
 
 def _chunks(text: Column) -> Column:
@@ -32,8 +31,9 @@ def _chunks(text: Column) -> Column:
 
     def ends(at: Column, place: Column) -> Column:
         here, after = F.get(at["marks"], place), F.get(at["marks"], place + 1)
-        rolling = F.xxhash64(F.get(at["marks"], F.greatest(place - 1, F.lit(0)))["hash"], here["hash"])
-        return after.isNull() | here["long"] | after["long"] | (F.pmod(rolling, F.lit(CHUNK_LINES)) == 0)
+        rolling = lambda line: F.xxhash64(F.get(at["marks"], line - 1)["hash"], F.get(at["marks"], line)["hash"])
+        lowest = (rolling(place) < rolling(place - 1)) & (rolling(place) < rolling(place + 1))
+        return after.isNull() | here["long"] | after["long"] | (lowest & (place > 0))
 
     def pieces(at: Column) -> Column:
         last = F.filter(F.sequence(F.lit(0), F.size(at["lines"]) - 1), lambda place: ends(at, place))

@@ -13,7 +13,7 @@ _ROLES = {
     "advert": [("div", "ad"), ("div", "advert"), ("aside", "sponsored"), ("div", "promo"), ("section", "ads")],
     "form": [("form", ""), ("form", "search"), ("div", "login"), ("form", "subscribe")],
     "comments": [("section", "comments"), ("div", "comment-list"), ("div", "comments"), ("ol", "comments")],
-    "article": [("article", ""), ("main", ""), ("article", "post"), ("div", "content"), ("div", "article-body"), ("div", "entry-content")],
+    "article": [("article", ""), ("article", ""), ("article", ""), ("main", ""), ("main", ""), ("article", "post"), ("div", "content"), ("div", "article-body"), ("div", "entry-content")],
 }
 """Elements and class names that pages commonly use for each part."""
 
