@@ -136,7 +136,7 @@ def fit_content_model(pages: Iterable[tuple[str, Iterable[str]]], steps: int = S
         slope = np.concatenate([rows.T @ (truth - chance[:, 0]), seen - expected]) / len(rows) - 2e-4 * weights
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
-        weights += 0.15 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+        weights += 0.4 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     return weights
 
 

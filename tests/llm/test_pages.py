@@ -10,7 +10,7 @@ from stratiform.llm.warc_archive import read_records, write_archive, write_warc_
 
 
 def test_main_text_of_unseen_pages(spark):
-    weights = fit_content_model((labelled_page(seed) for seed in range(150)), steps=100)
+    weights = fit_content_model((labelled_page(seed) for seed in range(250)))
     story = "A long first paragraph of the story, " * 8 + "which ends here."
     more = "And &amp; more of it, with further details, names and places. " * 4
     page = (
