@@ -25,7 +25,7 @@ SAMPLE_ROWS = 2048
 LANDMARK_SHARE = 4
 RIDGE = 1e-3
 UNDETERMINED = "und"
-BATCH_ROWS = 256
+BATCH_ROWS = 128
 _BLOCK_BYTES = 1 << 20
 
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -63,7 +63,9 @@ def gram_presence(column: pa.Array) -> np.ndarray:
 
 def _normalized(present: np.ndarray) -> np.ndarray:
     counts = np.maximum(present.sum(axis=1, keepdims=True), 1).astype(np.float32)
-    return present.astype(np.float32) / np.sqrt(counts)
+    rows = present.astype(np.float32)
+    rows /= np.sqrt(counts)
+    return rows
 
 
 def _sample(labelled: DataFrame, rows: int) -> DataFrame:
@@ -102,7 +104,8 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
     languages = sorted({r.lang for r in rows})
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32))
-    x = _normalized(np.stack([np.unpackbits(np.frombuffer(r.bits, np.uint8)) for r in rows]).astype(bool))
+    packed = np.stack([np.frombuffer(r.bits, np.uint8) for r in rows])
+    normalized = lambda part: _normalized(np.unpackbits(part, axis=1).view(bool))
     y = np.array([[1.0 if r.lang == language else -1.0 for language in languages] for r in rows])
     seen = {language: 0 for language in languages}
     chosen = []
@@ -110,12 +113,13 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
         if seen[row.lang] % LANDMARK_SHARE == 0:
             chosen.append(place)
         seen[row.lang] += 1
-    landmarks = x[chosen]
-    to_rows = (x @ landmarks.T).astype(np.float64)
+    landmarks = normalized(packed[chosen])
+    blocks = [normalized(packed[first : first + BATCH_ROWS]) @ landmarks.T for first in range(0, len(rows), BATCH_ROWS)]
+    to_rows = np.concatenate(blocks).astype(np.float64)
     among = to_rows[chosen]
     system = to_rows.T @ to_rows + RIDGE * len(rows) * (among + 1e-6 * np.eye(len(chosen)))
-    weights = np.linalg.solve(system, to_rows.T @ y)
-    return LanguageModel(languages, (landmarks.T @ weights).astype(np.float32))
+    weights = np.linalg.solve(system, to_rows.T @ y).astype(np.float32)
+    return LanguageModel(languages, landmarks.T @ weights)
 
 
 def language_of(model: LanguageModel, text: Column) -> Column:

@@ -19,7 +19,7 @@ from stratiform.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 RANKED_ROWS = 50_000
 """Pieces of one length that a task ranks at a time."""
 

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from stratiform.llm.words import words_of
 
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 1_000_000
 """Words a worker remembers; beyond this number it starts afresh."""
 
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
