@@ -35,10 +35,14 @@ NULL_TOKENS = (
     "null",
 )
 
-# One field after a separating comma: a quoted field (doubled quotes inside,
-# line breaks allowed) or a run of anything but commas. Possessive quantifiers
-# keep the regex engine from backtracking through long quoted notes.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# A quoted text up to its closing quote: doubled quotes and line breaks belong to it.
+# Possessive quantifiers keep the regex engine from backtracking through long notes.
+QUOTED_PATTERN = r'"(?:[^"]++|"")*+'
+# One field after a separating comma. Only a quote at its start opens a quoted text;
+# what follows the closing quote belongs to the field too.
+FIELD_PATTERN = rf',({QUOTED_PATTERN}"[^,]*+|[^,]*+)'
+# A line whose last field is a quoted text without its closing quote.
+OPEN_PATTERN = rf'^(?:(?:{QUOTED_PATTERN}"[^,]*+|[^",][^,]*+|),)*+{QUOTED_PATTERN}\z'
 
 # An optionally signed integer.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
@@ -50,19 +54,30 @@ BOOLEAN_VALUES = ("True", "TRUE", "true", "False", "FALSE", "false")
 
 def strip_line_end(line: Column) -> Column:
     """Drop one trailing carriage return: CR LF ends a line."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def quote_count(text: Column) -> Column:
-    """Number of double-quote characters in the text."""
-    return F.length(text) - F.length(F.regexp_replace(text, '"', ""))
+def opens_quote(line: Column) -> Column:
+    """True when a line that starts a record ends within a quoted field."""
+    return line.contains('"') & line.rlike(OPEN_PATTERN)
+
+
+def keeps_quote(line: Column) -> Column:
+    """True when a line that starts within a quoted field also ends within one."""
+    return ~line.contains('"') | F.concat(F.lit('"'), line).rlike(OPEN_PATTERN)
 
 
 def unquote(field: Column) -> Column:
-    """The value of one raw CSV field: surrounding quotes removed, doubled quotes undone."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The value of one raw CSV field.
+
+    The quotes around a leading quoted text go and doubled quotes in it become single; text after the
+    closing quote follows as it is.
+    """
+    closed = field.startswith('"') & field.rlike(f'^{QUOTED_PATTERN}"')
+    quoted = F.regexp_extract(field, f'^{QUOTED_PATTERN}"', 0)
+    inner = F.substring(quoted, F.lit(2), F.length(quoted) - 2)
+    after = F.substring(field, F.length(quoted) + 1, F.length(field))
+    return F.when(closed, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:

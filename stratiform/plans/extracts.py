@@ -69,10 +69,15 @@ def extract_header(spark: SparkSession, folder: str, records: DataFrame) -> list
     return header if header is not None else common_header(records)
 
 
+def _headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file its resolved header: from line 1, or from the records if a header spans lines."""
+    heads = first_line_headers(read_table(spark, folder, LINES))
+    return heads if heads.where("open_quote").isEmpty() else file_headers(extract_records(spark, folder))
+
+
 def resolve_csv_header(spark: SparkSession, folder: str) -> DataFrame:
     """Per file and header field: the final column name (blank and repeated names made distinct)."""
-    headers = file_headers(extract_records(spark, folder))
-    return headers.select(
+    return _headers(spark, folder).select(
         "file_name", F.posexplode("columns").alias("position", "column_name")
     ).select("file_name", F.col("position").cast("bigint"), "column_name").orderBy("file_name", "position")
 
@@ -80,10 +85,7 @@ def resolve_csv_header(spark: SparkSession, folder: str) -> DataFrame:
 def csv_row_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every data record whose field count differs from its file's header."""
     records = extract_records(spark, folder)
-    heads = first_line_headers(read_table(spark, folder, LINES))
-    if heads.where("open_quote").limit(1).count() > 0:
-        heads = file_headers(records)
-    expected = heads.select("file_name", F.size("columns").cast("bigint").alias("n_expected"))
+    expected = _headers(spark, folder).select("file_name", F.size("columns").cast("bigint").alias("n_expected"))
     data = data_records(records).select("file_name", "line_no", F.size("fields").cast("bigint").alias("n_fields"))
     widths = expected.select("n_expected").distinct().limit(2).collect()
     if len(widths) == 1:

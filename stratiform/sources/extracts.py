@@ -3,32 +3,45 @@
 Input is one row per physical line: ``(file_name, line_no, line)``, as a
 table of delivered extracts holds them or as :func:`stratiform.sources.text_files.read_raw_lines`
 reads them from a folder. A record may span several lines when a quoted
-field holds a line break; a line starts a new record exactly when the number
-of quote characters before it in its file is even.
+field holds a line break, so a line starts a new record exactly when the
+lines before it leave no quoted field open. Quotes within an unquoted field
+are ordinary text.
 
 Lines are shuffled once, by (file, block of lines), so a file holding a large
-share of all lines is spread over many tasks. One window pass per block
-computes, for every line, the quotes before it within the block and how many
-lines so far have an even or an odd count. A small table of blocks, folded
-from each block's quote parities in line order, carries per block the quote
-parity at its start and the number of records started before it (running
-sums over the blocks of each file). With it every line knows whether it
-starts a record and which record it belongs to.
-
-A line that starts a record and holds an even number of quotes is a whole
-record. Only the lines of multi-line records, which are rare, are gathered
-by (file, record) in a second, small shuffle.
+share of all lines is spread over many tasks. What a line does to an open or
+closed quote is known from the line alone: it keeps the state, turns it
+round, or sets it. Window passes per block (one sort) follow the state for
+both cases, the block starting within a quoted field or not. A small table of
+blocks, folded from their lines in order, tells which case holds and how many
+records started before. With it every line knows whether it starts a record
+and which record it belongs to.
+
+A line that starts a record and leaves no quote open is a whole record. Only
+the lines of multi-line records, which are rare, are gathered by (file,
+record) in a second, small shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stratiform.functions.csv_text import quote_count, split_fields, strip_line_end
+from stratiform.functions.csv_text import keeps_quote, opens_quote, split_fields, strip_line_end
 from stratiform.functions.prefix_sums import DEFAULT_BLOCK
 
 
+def _with_states(rows: DataFrame, ordered: WindowSpec) -> DataFrame:
+    """Add ``state0`` and ``state1``: whether a row starts within a quoted field (1) or not (0), if the
+    first row starts outside or inside one. ``to0`` and ``to1`` say how a row ends in either case."""
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    turns = F.coalesce(F.sum((F.col("to0") > F.col("to1")).cast("bigint")).over(before), F.lit(0))
+    rows = rows.withColumn("turns", turns)
+    rows = rows.withColumn("fixed", F.when(F.col("to0") == F.col("to1"), F.col("to0") + F.col("turns")))
+    rows = rows.withColumn("fixed", F.last("fixed", ignorenulls=True).over(before))
+    state = lambda first: (F.coalesce("fixed", F.lit(first)) + F.col("turns")) % 2
+    return rows.withColumns({"state0": state(0), "state1": state(1)}).drop("turns", "fixed")
+
+
 def number_lines(
     lines: DataFrame,
     file_col: str = "file_name",
@@ -50,7 +63,7 @@ def number_lines(
     cols = [
         F.col(f"`{file_col}`").alias("file_name"),
         F.col(f"`{order}`").cast("bigint").alias("__order"),
-        strip_line_end(F.col(f"`{line_col}`")).alias("text"),
+        F.col(f"`{line_col}`").alias("text"),
     ]
     if block_col is not None:
         cols.append(F.col(f"`{block_col}`").alias("blk"))
@@ -59,54 +72,55 @@ def number_lines(
     base = lines.select(*cols)
     if block_col is None:
         base = base.withColumn("blk", F.floor(F.col("__order") / F.lit(block_size)))
-    base = base.withColumn("q", quote_count(F.col("text")).cast("bigint"))
+    base = base.withColumns(
+        {"to0": opens_quote(F.col("text")).cast("bigint"), "to1": keeps_quote(F.col("text")).cast("bigint")}
+    )
     in_block = Window.partitionBy("file_name", "blk").orderBy("__order")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines_w = (
-        base.withColumn("qb", F.coalesce(F.sum("q").over(before), F.lit(0)))
-        .withColumn("even", (F.col("qb") % 2 == 0).cast("bigint"))
-        .withColumn("run_even", F.sum("even").over(upto))
-        .withColumn("rn", F.row_number().over(in_block))
-        .withColumn("run_odd", F.col("rn") - F.col("run_even"))
+    lines_w = _with_states(base, in_block).withColumns(
+        {
+            "run0": F.sum(1 - F.col("state0")).over(upto),
+            "run1": F.sum(1 - F.col("state1")).over(upto),
+            "rn": F.row_number().over(in_block),
+        }
     )
     # Per block, from the lines themselves (not the window output, so the
-    # window runs once per consumer, not again for this table): the quotes,
-    # the lines, and how many lines have an even number of quotes before them
-    # within the block, by folding over the block's quote parities in order.
-    parity_fold = F.aggregate(
-        F.array_sort(F.collect_list(F.struct(F.col("__order"), (F.col("q") % 2).alias("s")))),
-        F.struct(F.lit(0).cast("bigint").alias("p"), F.lit(0).cast("bigint").alias("e")),
-        lambda acc, x: F.struct(
-            ((acc["p"] + x["s"]) % 2).alias("p"),
-            (acc["e"] + F.when(acc["p"] == 0, 1).otherwise(0)).alias("e"),
+    # windows run once per consumer, not again for this table): how the block
+    # ends and how many records start in it, for both states at its start.
+    first = {"to0": 0, "to1": 1, "starts0": 0, "starts1": 0}
+    step = lambda state, line: F.when(state == 0, line["to0"]).otherwise(line["to1"])
+    fold = F.aggregate(
+        F.array_sort(F.collect_list(F.struct("__order", "to0", "to1"))),
+        F.struct(*(F.lit(value).cast("bigint").alias(name) for name, value in first.items())),
+        lambda acc, line: F.struct(
+            step(acc["to0"], line).alias("to0"),
+            step(acc["to1"], line).alias("to1"),
+            (acc["starts0"] + 1 - acc["to0"]).alias("starts0"),
+            (acc["starts1"] + 1 - acc["to1"]).alias("starts1"),
         ),
-        lambda acc: acc["e"],
     )
-    blocks = base.groupBy("file_name", "blk").agg(
-        F.sum("q").alias("t"),
-        parity_fold.alias("e"),
-        F.count(F.lit(1)).alias("n_lines"),
-    ).withColumn("o", F.col("n_lines") - F.col("e"))
-    earlier = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("p", F.coalesce(F.sum("t").over(earlier), F.lit(0)) % 2)
-    blocks = blocks.withColumn("starts", F.when(F.col("p") == 0, F.col("e")).otherwise(F.col("o")))
+    blocks = base.groupBy("file_name", "blk").agg(fold.alias("fold"), F.count(F.lit(1)).alias("n_lines"))
+    blocks = blocks.select("file_name", "blk", "n_lines", "fold.*")
+    in_file = Window.partitionBy("file_name").orderBy("blk")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = _with_states(blocks, in_file).withColumnRenamed("state0", "inside")
+    blocks = blocks.withColumn("starts", F.when(F.col("inside") == 0, F.col("starts0")).otherwise(F.col("starts1")))
     blocks = blocks.withColumn("starts_before", F.coalesce(F.sum("starts").over(earlier), F.lit(0)))
     blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
-    blocks = blocks.select("file_name", "blk", "p", "starts_before", "lines_before")
+    blocks = blocks.select("file_name", "blk", "inside", "starts_before", "lines_before")
     joined = lines_w.join(blocks, ["file_name", "blk"])
-    record_no = F.col("starts_before") + F.when(F.col("p") == 0, F.col("run_even")).otherwise(F.col("run_odd"))
+    record_no = F.col("starts_before") + F.when(F.col("inside") == 0, F.col("run0")).otherwise(F.col("run1"))
     if "given_line_no" in joined.columns:
         line_no = F.col("given_line_no")
     else:
         line_no = F.col("lines_before") + F.col("rn")
-    starts = (F.col("p") + F.col("qb")) % 2 == 0
+    starts = F.when(F.col("inside") == 0, F.col("state0")).otherwise(F.col("state1")) == 0
     return joined.select(
         "file_name",
         line_no.alias("line_no"),
         "text",
         record_no.alias("record_no"),
-        (starts & (F.col("q") % 2 == 0)).alias("whole"),
+        (starts & (F.col("to0") == 0)).alias("whole"),
     )
 
 
@@ -121,14 +135,15 @@ def assemble_records(
 ) -> DataFrame:
     """One row per CSV record: ``file_name``, ``record_no`` (1-based within the
     file; 1 is the header), ``line_no`` (the physical line it starts on) and
-    ``record`` (its text, lines joined by ``\\n``, CR of CR LF removed).
+    ``record`` (its text, lines joined by ``\\n``). The CR of a CR LF that ends
+    the record is removed; line breaks within quotes stay as they are.
 
     Blank lines outside quotes are records with empty text; callers skip them.
     Repeated identical lines stay separate records.
     """
     numbered = number_lines(lines, file_col, line_no_col, line_col, block_size, block_col, order_col)
     whole = numbered.where(F.col("whole")).select(
-        "file_name", "record_no", "line_no", F.col("text").alias("record")
+        "file_name", "record_no", "line_no", strip_line_end(F.col("text")).alias("record")
     )
     parts = (
         numbered.where(~F.col("whole"))
@@ -136,7 +151,7 @@ def assemble_records(
         .agg(F.min("line_no").alias("line_no"), F.collect_list(F.struct("line_no", "text")).alias("parts"))
     )
     joined = F.array_join(F.transform(F.array_sort("parts"), lambda p: p["text"]), "\n")
-    return whole.unionByName(parts.select("file_name", "record_no", "line_no", joined.alias("record")))
+    return whole.unionByName(parts.select("file_name", "record_no", "line_no", strip_line_end(joined).alias("record")))
 
 
 def header_names(fields: Column) -> Column:
@@ -213,7 +228,7 @@ def first_line_headers(
     return lines.where(F.col(f"`{line_no_col}`") == 1).select(
         F.col(f"`{file_col}`").alias("file_name"),
         header_names(split_fields(text)).alias("columns"),
-        (quote_count(text) % 2 == 1).alias("open_quote"),
+        opens_quote(text).alias("open_quote"),
     )
 
 

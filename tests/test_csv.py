@@ -1,8 +1,9 @@
 """CSV loading: records from lines, header names, tokens, inference, ragged rows."""
 
 import csv
-from collections import Counter
 import io
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ def test_quoting_and_line_breaks(spark, tmp_path):
 
 def test_crlf_and_blank_lines(spark, tmp_path):
     df = csv_scan(spark, write(tmp_path, 'a,b\r\n1,2\r\n\r\n3,"p\r\nq"\r\n'))
-    assert sorted(rows(df)) == [(1, "2"), (3, "p\nq")]
+    assert sorted(rows(df)) == [(1, "2"), (3, "p\r\nq")]
 
 
 def test_header_names(spark, tmp_path):
@@ -119,7 +120,7 @@ def python_records(lines):
     """Brute-force parse of each file with Python's csv module (RFC 4180 quoting)."""
     out = []
     for name, group in lines.groupby("file_name"):
-        text = "\n".join(line[:-1] if line.endswith("\r") else line for line in group.sort_values("line_no")["line"])
+        text = "\n".join(group.sort_values("line_no")["line"])
         reader = csv.reader(io.StringIO(text, newline=""), strict=True)
         for i, fields in enumerate(reader):
             if i == 0 or not fields:
@@ -138,6 +139,29 @@ def test_extract_records_match_python_csv(spark, data_dir, sf):
     assert got == python_records(table.toPandas())
 
 
+def test_quotes_anywhere_match_python_csv(spark):
+    # Made-up files of few characters, so that quotes stand at every place of a field and a line.
+    rng = random.Random(11)
+    lines, expected = [], []
+    for number in range(600):
+        name = f"f{number:03}"
+        body = ["".join(rng.choices('a",', (3, 2, 2), k=rng.randint(0, 7))) + rng.choice(["", "", "\r"]) for _ in range(9)]
+        body = ["h,h", *body, "end"]
+        records = list(csv.reader(io.StringIO("\n".join(body), newline="")))
+        if records[-1] == ["end"]:
+            lines += [(name, i, line) for i, line in enumerate(body, 1)]
+            expected += [(name, tuple(fields)) for fields in records[1:] if fields]
+    assert len(expected) > 1000
+    table = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    got = data_records(assemble_records(table, block_size=3)).select("file_name", "fields").collect()
+    assert sorted((r["file_name"], tuple(r["fields"])) for r in got) == sorted(expected)
+
+
+def test_quotes_in_ordinary_text(spark, tmp_path):
+    df = csv_scan(spark, write(tmp_path, 'a,b\n1,5" pipe\n2,"abc"def\n3,x\n4,6" pipe'))
+    assert sorted(rows(df)) == [(1, '5" pipe'), (2, "abcdef"), (3, "x"), (4, '6" pipe')]
+
+
 def test_header_resolution_on_extracts(spark, data_dir):
     table = spark.read.parquet(str(data_dir / "sf0.01" / "credit_csv_lines.parquet"))
     headers = file_headers(assemble_records(table)).collect()
@@ -168,8 +192,6 @@ def test_customer_tokens_round_trip(spark, data_dir):
 def test_split_files_match_python_csv(spark, tmp_path):
     # Made-up records: quoted commas, doubled quotes and line breaks, blank lines, CR LF,
     # short and long records, spread over many file splits by a tiny split size.
-    import random
-
     rng = random.Random(7)
     lines = ["a,b,c"]
     expected = []
@@ -213,7 +235,7 @@ def python_file_records(lines):
     files = {}
     for name, group in lines.groupby("file_name"):
         ordered = group.sort_values("line_no")
-        text = "\n".join(line[:-1] if line.endswith("\r") else line for line in ordered["line"])
+        text = "\n".join(ordered["line"])
         reader = csv.reader(io.StringIO(text, newline=""), strict=True)
         header, records = None, []
         for fields in reader:
