@@ -1,86 +1,132 @@
-"""Removal of repeated passages by content-defined chunks of lines.
+"""Removal of repeated passages, however their lines are cut.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk ends: where it is lower than at
-the lines before and after. So chunks of short lines have two lines or more, three on average, and a
-passage is cut alike wherever it stands. A long line is a chunk by itself. Chunks that
-occur again anywhere in the corpus are removed, except for the first occurrence.
+A passage is a run of lines with 50 words or more in all. The shortest ones that begin or end at each line are
+compared; together they cover every repeated passage whole, from its first line to its last. Those that occur
+earlier in the corpus are removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratiform.sources.scratch import materialize
 from stratiform.sources.tables import read_table
 
-LONG_LINE_WORDS = 50
+PASSAGE_WORDS = 50
+
+_UNSPACED = "[฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff]"
+"""Letters of scripts without spaces between words; two count as a word."""
+
 
+def _words(line: Column) -> Column:
+    """How many words the line has; none if it is blank."""
+    unspaced = F.ceil(F.regexp_count(line, F.lit(_UNSPACED)) / 2).cast("int")
+    return F.regexp_count(line, F.lit(r"\S+")) + F.when(F.octet_length(line) > F.length(line) * 3 / 2, unspaced).otherwise(0)
 
-def _chunks(text: Column) -> Column:
-    """The text's chunks in order; joined by line feeds they give the text again."""
-    lines = F.split(text, "\n", -1)
-    marks = F.transform(
-        lines,
-        lambda line: F.struct(
-            F.xxhash64(line).alias("hash"),
-            (F.length(line) - F.length(F.translate(line, " ", "")) + 1 >= LONG_LINE_WORDS).alias("long"),
-        ),
+
+def _lines_needed(words: Column) -> Column:
+    """How many of the first lines make a passage, from the words in each; null if all are too few."""
+    full = PASSAGE_WORDS * 1000
+    return F.aggregate(
+        words,
+        F.lit(0).cast("long"),
+        lambda all_, more: F.when(all_ < full, all_ + more * F.lit(1000).cast("long") + 1).otherwise(all_),
+        lambda all_: F.when(all_ >= full, (all_ % 1000).cast("int")),
     )
-    cut = F.struct(lines.alias("lines"), marks.alias("marks"))
-
-    def ends(at: Column, place: Column) -> Column:
-        here, after = F.get(at["marks"], place), F.get(at["marks"], place + 1)
-        rolling = lambda line: F.xxhash64(F.get(at["marks"], line - 1)["hash"], F.get(at["marks"], line)["hash"])
-        lowest = (rolling(place) < rolling(place - 1)) & (rolling(place) < rolling(place + 1))
-        return after.isNull() | here["long"] | after["long"] | (lowest & (place > 0))
-
-    def pieces(at: Column) -> Column:
-        last = F.filter(F.sequence(F.lit(0), F.size(at["lines"]) - 1), lambda place: ends(at, place))
-        return F.transform(
-            F.transform(last, lambda end, i: F.struct(F.when(i == 0, -1).otherwise(F.get(last, i - 1)).alias("before"), end.alias("end"))),
-            lambda span: F.struct(
-                F.array_join(F.slice(at["lines"], span["before"] + 2, span["end"] - span["before"]), "\n").alias("text"),
-                ((span["end"] - span["before"] > 1) | F.get(at["marks"], span["end"])["long"]).alias("counts"),
-            ),
+
+
+def _passages(text: Column) -> Column:
+    """The text's shortest passages: (start, end, digest), from line ``start`` to before line ``end``.
+
+    Blank lines belong to the passage before them, and leading ones to the first; they don't enter the digest.
+    """
+    counted = F.transform(F.split(text, "\n", -1), lambda line, at: F.struct(at.alias("at"), _words(line).alias("words"), line.alias("line")))
+
+    def split_up(all_: Column) -> Column:
+        solid = F.filter(all_, lambda line: line["words"] > 0)
+        return _with(solid, lambda s: F.struct(s["at"].alias("at"), s["words"].alias("words"), s["line"].alias("line"), F.size(all_).alias("size")))
+
+    def with_ends(text: Column) -> Column:
+        words = text["words"]
+        ends = F.transform(words, lambda _, i: i + _lines_needed(F.slice(words, i + 1, F.lit(PASSAGE_WORDS))))
+        return _with(ends, lambda ends: runs(text, ends))
+
+    def runs(text: Column, ends: Column) -> Column:
+        """From each line to where a passage is full, and on to where the next line's passage is not yet."""
+        last = lambda end, i: F.greatest(end, F.coalesce(F.get(ends, i + 1) - 1, F.size(ends)))
+        each = F.transform(ends, lambda end, i: F.when(end.isNotNull(), F.transform(F.sequence(end, last(end, i)), lambda stop: passage(text, i, stop))))
+        return F.flatten(F.filter(each, lambda run: run.isNotNull()))
+
+    def passage(text: Column, first: Column, stop: Column) -> Column:
+        digest = F.sha2(F.array_join(F.slice(text["line"], first + 1, stop - first), "\n"), 256)
+        return F.struct(
+            F.when(first == 0, 0).otherwise(F.get(text["at"], first)).alias("start"),
+            F.coalesce(F.get(text["at"], stop), text["size"]).alias("end"),
+            F.unhex(F.substring(digest, 1, 32)).alias("digest"),
         )
 
-    return F.get(F.transform(F.array(cut), pieces), F.lit(0))
+    return _with(_with(counted, split_up), with_ends)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _without(text: Column, gone: Column) -> Column:
+    """The text without the lines of the passages ``gone``, and how many gaps that leaves: (text, gaps)."""
+
+    def cut(lines: Column) -> Column:
+        taken = F.flatten(F.transform(gone, lambda run: F.sequence(run["start"], run["end"] - 1)))
+        return _with(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), taken), lambda left: joined(lines, left))
+
+    def joined(lines: Column, left: Column) -> Column:
+        steps = F.transform(F.concat(left, F.array(F.size(lines))), lambda at, i: at - F.coalesce(F.get(left, i - 1), F.lit(-1)))
+        return F.struct(
+            F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n").alias("text"),
+            F.size(F.filter(steps, lambda step: step > 1)).alias("gaps"),
+        )
+
+    return _with(F.split(text, "\n", -1), cut)
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without passages that stand earlier in the corpus, and two columns about what went.
 
-    A passage is a chunk of several lines, or a line of 50 words or more; single short lines stay. The
-    first occurrence, by ascending id and place, is kept. Chunks are found by hash and then compared byte
-    by byte. ``removed_chunks`` and ``removed_chars`` count what was taken out (columns of those names are
-    replaced). A text that repeats others entirely becomes empty.
+    A passage is a run of whole lines with 50 words or more in all; blank lines within it don't matter. Shorter
+    repeats stay. The first occurrence, by ascending id and place, is kept, and so is a copy that overlaps it.
+    Passages are equal if 128 bits of their SHA-256 digests are. ``removed_chunks`` counts the gaps left in the
+    text and ``removed_chars`` the characters taken out (columns of those names are replaced). A text that repeats
+    others entirely becomes empty.
 
     Null texts stay null and empty ones empty. Rows with equal id and text keep the same passages; rows
     without an id come last in the order.
     """
     text, ident = F.col(f"`{text_column}`"), F.col(f"`{id_column}`")
     row = [F.xxhash64(ident, text).alias("row_hash"), F.length(text).alias("row_length")]
-    chunks = docs.where(text.isNotNull()).select(
-        *row, F.coalesce(ident, F.lit((1 << 63) - 1)).alias("id"), F.posexplode_outer(_chunks(text)).alias("place", "chunk")
-    ).where("chunk.counts and trim(chunk.text) <> ''")
-    chunks = chunks.select("*", F.xxhash64("chunk.text").alias("hash"))
-    repeated = materialize(chunks.groupBy("hash").count().where("count > 1").select("hash"), "repeated-chunks")
-    copies = materialize(chunks.join(repeated, "hash").select("row_hash", "row_length", "id", "place", "hash", "chunk.text"), "copies")
-    first = copies.groupBy("hash", "text").agg(F.min(F.struct("id", "place")).alias("first"))
-    later = copies.join(first, ["hash", "text"]).where(F.struct("id", "place") > F.col("first"))
-    gone = later.groupBy("row_hash", "row_length").agg(F.collect_set("place").alias("gone"))
-    left = F.filter(_chunks(F.col("whole")), lambda _, i: ~F.array_contains("gone", i))
-    kept = F.array_join(F.transform(left, lambda chunk: chunk["text"]), "\n")
-    removed = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone"))
+    passages = docs.where(text.isNotNull()).select(
+        *row, F.coalesce(ident, F.lit((1 << 63) - 1)).alias("id"), F.explode(_passages(text)).alias("passage")
+    )
+    passages = materialize(passages.select("row_hash", "row_length", "id", "passage.*"), "passages")
+    repeated = materialize(passages.groupBy("digest").count().where("count > 1").select("digest"), "repeated-passages")
+    copies = materialize(passages.join(repeated, "digest"), "copies")
+    place = F.struct("id", "row_hash", "start", "end")
+    first = copies.groupBy("digest").agg(F.min(place).alias("first"))
+    apart = (F.col("row_hash") != F.col("first.row_hash")) | (F.col("id") != F.col("first.id")) | (F.col("start") >= F.col("first.end"))
+    later = copies.join(first, "digest").where(apart)
+    gone = later.groupBy("row_hash", "row_length").agg(F.collect_set(F.struct("start", "end")).alias("gone"))
     names = [c for c in docs.columns if c not in ("removed_chunks", "removed_chars")]
     return (
         docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), *row, text.alias("whole"))
         .join(gone, ["row_hash", "row_length"], "left")
-        .withColumn("kept", F.when(F.col("gone").isNull(), F.col("whole")).otherwise(kept))
+        .withColumn("cut", F.when(F.col("gone").isNotNull(), _without(F.col("whole"), F.col("gone"))))
+        .withColumn("kept", F.when(F.col("gone").isNull(), F.col("whole")).otherwise(F.col("cut.text")))
         .select(
             *(F.col("kept").alias(c) if c == text_column else F.col("row").getField(c).alias(c) for c in names),
-            removed.cast("long").alias("removed_chunks"),
+            F.coalesce("cut.gaps", F.lit(0)).cast("long").alias("removed_chunks"),
             F.coalesce(F.length("whole") - F.length("kept"), F.lit(0)).cast("long").alias("removed_chars"),
         )
     )

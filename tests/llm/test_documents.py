@@ -131,6 +131,24 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert rows[3]["text"].startswith("before") and rows[3]["text"].endswith("after")
 
 
+def test_passages_of_short_lines_go_whole(spark):
+    draw = random.Random(12)
+    texts, wanted = [], []
+    for lines in (2, 3, 5, 6, 12) * 4:
+        passage = "\n".join(prose(draw, 60 // lines + 1) for _ in range(lines))
+        around = [prose(draw, draw.randint(5, 40)) for _ in range(4)]
+        texts += [f"{around[0]}\n{passage}\n{around[1]}", f"{around[2]}\n{passage}\n{around[3]}"]
+        wanted += [texts[-2], f"{around[2]}\n{around[3]}"]
+    heading = "A common heading\n\n"
+    plain = [heading + prose(draw, 45) for _ in range(4)]
+    unspaced = "".join(chr(draw.randint(0x4E00, 0x9F00)) for _ in range(120))
+    again = "\n".join([prose(draw, 25)] * 6)
+    texts += [*plain, "a\n" + unspaced, "b\n" + unspaced, again]
+    wanted += [*plain, "a\n" + unspaced, "b", "\n".join(again.split("\n")[:2])]
+    rows = {r["doc_id"]: r["text"] for r in remove_repeated_passages(frame(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == wanted
+
+
 def test_changed_names_and_numbers_are_caught(spark):
     question = "Alice buys 12 apples and then Alice gives 5 of them to her brother who already had three pears"
     reworded = question.replace("Alice", "Boris").replace("12", "31").replace("5", "8")
