@@ -56,8 +56,8 @@ def _looks(tag: str, hints: str) -> tuple[float, ...]:
 def node_features(node: Node) -> tuple[float, ...]:
     """A node's own properties: element, names, amount of text and share of it in links."""
     linked = node.linked / node.letters if node.letters else 0.0
-    hints = node.hints if len(node.hints) < 200 else node.hints[:200]
-    return (*_looks(node.tag, hints), float(node.letters > 0), min(math.log1p(node.letters) / 8, 1.5), linked, linked * linked)
+    looks = _looks if len(node.hints) < 200 else _looks.__wrapped__
+    return (*looks(node.tag, node.hints), float(node.letters > 0), min(math.log1p(node.letters) / 8, 1.5), linked, linked * linked)
 
 
 def marginals(parents: list[int], own: list[float], pair: list[float]) -> list[tuple[float, float, float]]:

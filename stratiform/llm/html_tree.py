@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -13,11 +14,14 @@ BLOCKS = frozenset(
 """Elements that start a block of their own."""
 
 HIDDEN = frozenset(
-    "head script style noscript template svg math iframe object canvas audio video select button textarea"
+    "head script style noscript template svg iframe object canvas audio video select button textarea"
     " datalist title".split()
 )
 """Elements whose text is never shown as page text."""
 
+_HEAD_PARTS = frozenset("head base basefont bgsound link meta noframes noscript script style template title".split())
+"""Elements that can stand in a head; any other ends it."""
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 """Elements without an end tag."""
 
@@ -47,7 +51,8 @@ class Node:
 class PageTree(HTMLParser):
     """Nodes in page order (parents before children) and text blocks in page order.
 
-    Inline elements don't part text; white space inside a block counts as one space.
+    Inline elements don't part text; white space inside a block counts as one space. A hidden element without
+    an end tag hides only what comes before the next block or the end of the block around it.
     """
 
     def __init__(self, html: str):
@@ -56,13 +61,54 @@ class PageTree(HTMLParser):
         self.blocks: list[str] = []
         self._open: list[tuple[str, int]] = [("html", 0)]
         self._hidden: list[str] = []
+        self._loose = False
+        self._events: list[tuple[str, str, list[tuple[str, str | None]]]] = []
         self._links = 0
         self._text: list[str] = []
         self._linked = 0
         self.feed(html)
         self.close()
+        unclosed = self._unclosed()
+        for place, (kind, value, attrs) in enumerate(self._events):
+            if kind == "start":
+                self._start(value, attrs, place in unclosed)
+            elif kind == "end":
+                self._end(value)
+            else:
+                self._data(value)
+        self._events = []
         self._end_block()
 
+    def _unclosed(self) -> set[int]:
+        """Places of hidden elements whose end tag is missing within the block around them."""
+        unclosed, opened, count = set(), [], Counter()
+        for place, (kind, tag, _) in enumerate(self._events):
+            if kind == "start" and tag in HIDDEN | BLOCKS and tag not in VOID:
+                opened.append((tag, place))
+                count[tag] += 1
+            elif kind == "end" and count[tag]:
+                while True:
+                    name, at = opened.pop()
+                    count[name] -= 1
+                    if name == tag:
+                        break
+                    if name in HIDDEN:
+                        unclosed.add(at)
+        return unclosed | {at for name, at in opened if name in HIDDEN}
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._events.append(("start", tag, attrs))
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HIDDEN:
+            self.handle_starttag(tag, attrs)
+
+    def handle_endtag(self, tag: str) -> None:
+        self._events.append(("end", tag, []))
+
+    def handle_data(self, data: str) -> None:
+        self._events.append(("data", data, []))
+
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
@@ -73,12 +119,16 @@ class PageTree(HTMLParser):
             self.blocks.append(text)
         self._text, self._linked = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in HIDDEN:
-            self._hidden.append(tag)
-        elif tag == "body":
+    def _start(self, tag: str, attrs: list[tuple[str, str | None]], unclosed: bool) -> None:
+        if tag == "body" or self._hidden == ["head"] and tag not in _HEAD_PARTS:
             self._hidden.clear()
-        if self._hidden:
+        if tag in HIDDEN and unclosed and tag != "head":
+            self._loose = True
+        elif tag in HIDDEN:
+            self._hidden.append(tag)
+        elif tag in BLOCKS and not self._hidden:
+            self._loose = False
+        if self._hidden or self._loose:
             return
         if tag == "br":
             self._text.append(" ")
@@ -96,11 +146,7 @@ class PageTree(HTMLParser):
         self._open.append((tag, len(self.nodes) - 1))
         self._links = 0
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in HIDDEN:
-            self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if self._hidden:
             if tag in self._hidden:
                 while self._hidden.pop() != tag:
@@ -109,13 +155,16 @@ class PageTree(HTMLParser):
         if tag == "a":
             self._links = max(0, self._links - 1)
         if tag in BLOCKS:
+            self._loose = False
             self._end_block()
             if any(tag == name for name, _ in self._open[1:]):
                 while self._open.pop()[0] != tag:
                     pass
 
-    def handle_data(self, data: str) -> None:
-        if not self._hidden:
+    def _data(self, data: str) -> None:
+        if self._hidden == ["head"] and data.strip():
+            self._hidden.clear()
+        if not self._hidden and not self._loose:
             self._text.append(data)
             if self._links:
                 self._linked += len(data)

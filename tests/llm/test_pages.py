@@ -1,9 +1,11 @@
 """Page operators, on small pages made up for the tests."""
 
 import gzip
+from dataclasses import replace
 from datetime import datetime
 
-from stratiform.llm.html_content import extract_main_text, fit_content_model
+from stratiform.llm.html_content import extract_main_text, fit_content_model, node_features
+from stratiform.llm.html_tree import PageTree
 from stratiform.llm.page_layouts import labelled_page
 from stratiform.llm.url_lists import judge_captures
 from stratiform.llm.warc_archive import read_records, write_archive, write_warc_files
@@ -26,6 +28,23 @@ def test_main_text_of_unseen_pages(spark):
     assert sum(found[i + 5] == "\n\n".join(blocks) for i, (_, blocks) in enumerate(unseen)) >= 80
 
 
+def test_only_hidden_parts_are_left_out():
+    blocks = lambda html: PageTree(html).blocks
+    assert blocks("<p>Mass is <math><mi>m</mi><mo>=</mo><mn>2</mn></math> here</p>") == ["Mass is m=2 here"]
+    assert blocks("<head><title>T</title><p>One</p><p>Two</p>") == ["One", "Two"]
+    assert blocks("<head><title>T</title></head><p>One</p>") == ["One"]
+    for tag in ("button", "select", "svg", "object", "video"):
+        assert blocks(f"<body><div><{tag}>x</div><p>One</p></body>") == ["One"]
+        assert blocks(f"<body><{tag}>x<svg>y</svg>z<p>One</p></body>") == ["One"]
+        assert blocks(f"<body><{tag}>x<p>One</p><p>Two</p></body>") == ["One", "Two"]
+        assert blocks(f"<body><{tag}>x<div>y</div></{tag}><p>One</p></body>") == ["One"]
+
+
+def test_long_names_count_whole():
+    node = PageTree(f'<div class="{"x " * 150}sidebar">text</div>').nodes[1]
+    assert node_features(node) != node_features(replace(node, hints="x"))
+
+
 def test_archive_round_trip(spark, tmp_path):
     bodies = {5: "same", 2: "same", 9: "same", 1: None, 3: "", 4: "ünï\r\n\r\ncode"}
     pages = spark.createDataFrame([(i, "http://a/", b, "x") for i, b in bodies.items()], "page_id long, url string, html string, digest string")
