@@ -20,11 +20,15 @@ from stratiform.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be determined, and set ``lang`` where it is missing."""
-    model = fit_languages(docs.where(~held_out(F.col("doc_id"))))
-    found = docs.withColumn("lang", F.coalesce("lang", language_of(model, F.col("text"))["lang_pred"]))
-    letters = F.col("text").rlike(r"\p{L}") if model.languages else F.col("text").isNotNull()
-    return found.where(letters & (F.col("lang") != UNDETERMINED))
+    """Set ``lang`` to each text's predicted language, and drop documents for which there is none.
+
+    The model learns from the stored labels, without those that say undetermined. If no document has a label,
+    there is nothing to learn from, and all documents with letters stay as they are.
+    """
+    model = fit_languages(docs.where(~held_out(F.col("doc_id")) & (F.col("lang") != UNDETERMINED)))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.withColumn("lang", language_of(model, F.col("text"))["lang_pred"]).where(F.col("lang") != UNDETERMINED)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import known_language
 from stratiform.llm.components import connected_components
 from stratiform.llm.decontamination import find_contamination
 from stratiform.llm.language_id import fit_languages, language_of
@@ -81,6 +82,17 @@ def test_languages_are_told_apart(spark):
     assert all(r["truth"] == r["found"]["lang_pred"] and 0 <= r["found"]["score"] <= 1 for r in found)
 
 
+def test_predicted_language_replaces_the_label(spark):
+    draw = random.Random(2)
+    text = lambda sounds: " ".join("".join(draw.choices(sounds, k=3)) for _ in range(30))
+    xa, xb = ["ka", "to", "mi"], ["schr", "ung", "eit"]
+    rows = [(i, text(xb if i % 2 else xa), "xb" if i % 2 else "xa") for i in range(80)]
+    # Labels made wrong for the test.
+    rows += [(100, text(xa), "xb"), (101, text(xb), "und"), (102, text(xa), None), (103, "12 !", "xa"), (104, None, "xa")]
+    found = known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    assert {r["doc_id"]: r["lang"] for r in found if r["doc_id"] >= 100} == {100: "xa", 101: "xb", 102: "xa"}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
 def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
