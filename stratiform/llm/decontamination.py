@@ -2,7 +2,8 @@
 
 Numbers, capitalized names and units become typed placeholders, so questions that differ only in them have the same
 template. Windows of template words are joined by hash. Where they meet, each of the question's values must
-stand for one value of the document throughout.
+stand for one value of the document throughout. The same is done with lower-cased texts, where names are plain
+words, so that a change of case hides nothing.
 """
 
 from __future__ import annotations
@@ -77,18 +78,31 @@ def find_contamination(
     values, at least half. Values are compared along each alignment of the two texts: wherever the question
     repeats a name or number, the document must repeat its own.
 
-    Null and short texts hold nothing, and questions of fewer than eight words are not looked for. Rows
-    that repeat an id are taken as one document, and so are rows without one (``doc_id`` is then null).
+    A pair counts if it reaches that with the texts as they are or lower-cased. Questions without a window of
+    enough plain words are not looked for.
+
+    Null texts hold nothing. Rows that repeat an id are taken as one document, and so are rows without one
+    (``doc_id`` is then null).
     """
-    windows = materialize(benchmark_windows(benchmark, item_column, item_text_column), "benchmark-windows")
+    source = _both_cases(docs.where(F.col(f"`{text_column}`").isNotNull()), id_column, text_column, "doc_id")
+    items = _both_cases(benchmark.where(F.col(item_column).isNotNull() & F.col(item_text_column).isNotNull()), item_column, item_text_column, "item_id")
+    windows = materialize(benchmark_windows(items), "benchmark-windows")
     known = F.broadcast(windows) if windows.count() <= BROADCAST_WINDOWS else windows
-    source = docs.select(F.col(f"`{id_column}`").alias("doc_id"), F.col(f"`{text_column}`").alias("text"))
-    hashed = source.where("text is not null").select("doc_id", F.posexplode_outer(_window_hashes(_words(F.col("text")))).alias("place", "hash"))
-    met = materialize(hashed.join(known, "hash").select("doc_id", "item_id", "place", "at", "hash", "windows"), "met-windows")
+    hashed = source.select("doc_id", F.posexplode_outer(_window_hashes(_words(F.col("text")))).alias("place", "hash"))
+    met = hashed.join(known, "hash").where("doc_id.lowered = item_id.lowered")
+    met = materialize(met.select("doc_id", "item_id", "place", "at", "hash", "windows"), "met-windows")
     share = F.countDistinct("hash") / F.first("windows")
     likely = met.groupBy("doc_id", "item_id").agg(share.alias("share")).where(F.col("share") >= COVERED_SHARE)
     met = met.join(likely.select("doc_id", "item_id"), _same("doc_id", met, likely) & (met.item_id == likely.item_id), "left_semi")
-    return _consistent(met, source, benchmark, item_column, item_text_column)
+    found = _consistent(met, source, items, "item_id", "text")
+    return found.groupBy(F.col("doc_id.id").alias("doc_id"), F.col("item_id.id").alias("item_id")).agg(F.max("covered").alias("covered"))
+
+
+def _both_cases(rows: DataFrame, id_column: str, text_column: str, name: str) -> DataFrame:
+    """Every text as it is and lower-cased, under ids (id, lowered)."""
+    text = F.col(f"`{text_column}`")
+    both = rows.select(F.col(f"`{id_column}`").alias("id"), text.alias("text"), F.explode(F.array(F.lit(False), F.lit(True))).alias("lowered"))
+    return both.select(F.struct("id", "lowered").alias(name), F.when(F.col("lowered"), F.lower("text")).otherwise(F.col("text")).alias("text"))
 
 
 def _same(name: str, left: DataFrame, right: DataFrame) -> Column:

@@ -172,6 +172,13 @@ def test_changed_names_and_numbers_are_caught(spark):
     assert all(r["doc_id"] < 3 and r["covered"] < 1 for r in found if r["doc_id"] not in (0, 1))
 
 
+def test_questions_are_found_in_any_case(spark):
+    question = "Alice Brown buys 12 apples in Paris and then Alice Brown gives some of them to her brother in Rome"
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = find_contamination(frame(spark, [question.upper(), question.lower()]), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 1), (1, 1)}
+
+
 def test_fingerprints_follow_the_text(spark):
     draw = random.Random(8)
     base = prose(draw, 400)
