@@ -3,7 +3,7 @@
 Numbers, capitalized names and units become typed placeholders, so questions that differ only in them have the same
 template. Windows of template words are joined by hash. Where they meet, each of the question's values must
 stand for one value of the document throughout. The same is done with lower-cased texts, where names are plain
-words, so that a change of case hides nothing.
+words, so that a change of case hides nothing. Questions too short for windows are looked for word by word.
 """
 
 from __future__ import annotations
@@ -29,12 +29,13 @@ UNITS = (
 """Words taken for units of measure."""
 
 NUMBER, NAME, UNIT = 1, 2, 3
-_GAP = r"(?:[^\p{L}0-9.,]|[.,](?![0-9]))+"
+_GAP = r"(?:[^\p{L}0-9.,\x01]|[.,](?![0-9]))+"
 
 
 def _words(text: Column) -> Column:
-    """Words and numbers, without punctuation."""
-    return F.split(text, _GAP)
+    """Words and numbers, without punctuation; neighbouring capitalized words are one name."""
+    names = F.regexp_replace(F.translate(text, "\x01", " "), r"(?<![\p{L}0-9])([A-ZÀ-Þ][\p{L}0-9]*)\s+(?=[A-ZÀ-Þ])", "$1\x01")
+    return F.split(names, _GAP)
 
 
 def _placeholder(word: Column) -> Column:
@@ -79,7 +80,7 @@ def find_contamination(
     repeats a name or number, the document must repeat its own.
 
     A pair counts if it reaches that with the texts as they are or lower-cased. Questions without a window of
-    enough plain words are not looked for.
+    enough plain words must occur whole, in any case; ``covered`` is then 1.
 
     Null texts hold nothing. Rows that repeat an id are taken as one document, and so are rows without one
     (``doc_id`` is then null).
@@ -95,6 +96,8 @@ def find_contamination(
     likely = met.groupBy("doc_id", "item_id").agg(share.alias("share")).where(F.col("share") >= COVERED_SHARE)
     met = met.join(likely.select("doc_id", "item_id"), _same("doc_id", met, likely) & (met.item_id == likely.item_id), "left_semi")
     found = _consistent(met, source, items, "item_id", "text")
+    whole = _whole_questions(source, items.join(windows.select("item_id").distinct(), "item_id", "left_anti"))
+    found = found if whole is None else found.unionByName(whole)
     return found.groupBy(F.col("doc_id.id").alias("doc_id"), F.col("item_id.id").alias("item_id")).agg(F.max("covered").alias("covered"))
 
 
@@ -105,6 +108,24 @@ def _both_cases(rows: DataFrame, id_column: str, text_column: str, name: str) ->
     return both.select(F.struct("id", "lowered").alias(name), F.when(F.col("lowered"), F.lower("text")).otherwise(F.col("text")).alias("text"))
 
 
+def _whole_questions(source: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Documents that hold all words of a question in a row; None if there are no such questions."""
+    solid = lambda text: F.filter(_words(text), lambda word: word != "")
+    items = items.where("item_id.lowered").select("item_id", solid(F.col("text")).alias("item_words")).where(F.size("item_words") > 0)
+    start = F.least(F.size("item_words"), F.lit(WINDOW_WORDS))
+    items = materialize(items.select("*", start.alias("size"), F.xxhash64(F.slice("item_words", F.lit(1), start)).alias("hash")), "whole-questions")
+    sizes = [row["size"] for row in items.select("size").distinct().collect()]
+    if not sizes:
+        return None
+    texts = source.where("doc_id.lowered").select("doc_id", solid(F.col("text")).alias("words"))
+    starts = lambda size: F.transform(F.col("words"), lambda _, i: F.xxhash64(F.slice("words", i + 1, F.lit(size))))
+    hashes = F.array_distinct(F.concat(*(starts(size) for size in sizes)))
+    near = texts.select("doc_id", F.explode(hashes).alias("hash")).join(items, "hash").select("doc_id", "item_id", "item_words").distinct()
+    padded = lambda words: F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    both = near.join(texts, _same("doc_id", near, texts)).drop(texts["doc_id"])
+    return both.where(F.contains(padded("words"), padded("item_words"))).select("doc_id", "item_id", F.lit(1.0).alias("covered")).distinct()
+
+
 def _same(name: str, left: DataFrame, right: DataFrame) -> Column:
     return left[name].eqNullSafe(right[name])
 

@@ -172,11 +172,14 @@ def test_changed_names_and_numbers_are_caught(spark):
     assert all(r["doc_id"] < 3 and r["covered"] < 1 for r in found if r["doc_id"] not in (0, 1))
 
 
-def test_questions_are_found_in_any_case(spark):
+def test_questions_are_found_in_any_case_and_length(spark):
     question = "Alice Brown buys 12 apples in Paris and then Alice Brown gives some of them to her brother in Rome"
-    items = spark.createDataFrame([(1, question)], "item_id long, text string")
-    found = find_contamination(frame(spark, [question.upper(), question.lower()]), items).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 1), (1, 1)}
+    short, sums = "What is the capital of France?", "3 + 4 + 5 + 6 + 7 + 8 + 9 + 10 + 11"
+    renamed = question.replace("Alice Brown", "Boris").replace("Paris", "New York").replace("Rome", "Los Angeles")
+    texts = [question.upper(), question.lower(), renamed, f"Quiz: {short} Paris.", f"so {sums} is", "The capital of France", "3 + 4 + 5 + 6 + 7 + 8 + 9 + 10 + 12"]
+    items = spark.createDataFrame([(1, question), (2, short), (3, sums)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_contamination(frame(spark, texts), items).collect()}
+    assert found == {(0, 1), (1, 1), (2, 1), (3, 2), (4, 3)}
 
 
 def test_fingerprints_follow_the_text(spark):
