@@ -25,7 +25,7 @@ _PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-
 _END, _NEXT = "\0", "\n"
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The byte that each printable character of a byte-level vocabulary stands for."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [byte for byte in range(256) if byte not in shown]
@@ -36,7 +36,7 @@ def _plain_encoding(path: str) -> tiktoken.Encoding:
     """The same merges for plain words, each piece closed by a zero byte instead of a word-end mark."""
     with open(path) as file:
         vocabulary = json.load(file)["model"]["vocab"]
-    letters, ranks = _byte_letters(), {}
+    letters, ranks = byte_letters(), {}
     for token, rank in vocabulary.items():
         body = token.removesuffix("</w>")
         if all(letter in letters for letter in body):
