@@ -313,7 +313,7 @@ def assign_by_cuts(
     ] + [T.StructField(f"__strat_c{k}", T.LongType(), False) for k in range(n_cuts)]
     strad_df = _small_frame(df, label, list(straddles.values()), strad_fields)
     pending = assigned.where(F.col(SPLIT_COLUMN) == _STRADDLE)
-    groups = pending.groupBy(_LBL, _POS, row_digest(df.schema.fields).alias(_SAME)).agg(
+    groups = pending.groupBy(_LBL, _POS, _exact_digest(df.schema.fields).alias(_SAME)).agg(
         F.count(F.lit(1)).alias("__strat_n"), F.first(F.struct(*(_quoted(c) for c in columns))).alias("__strat_row")
     )
     before = Window.partitionBy(_LBL, _POS).orderBy(_SAME).rowsBetween(Window.unboundedPreceding, -1)
@@ -427,7 +427,7 @@ def bernoulli_split(
     if key is not None:
         u = uniform_draw(_quoted(key).cast("string"), seed)
         return df.withColumn(SPLIT_COLUMN, _split_of_draw(u, train, val))
-    groups = df.groupBy(row_digest(df.schema.fields).alias(_SAME)).agg(
+    groups = df.groupBy(_exact_digest(df.schema.fields).alias(_SAME)).agg(
         F.count(F.lit(1)).alias("__strat_n"), F.first(F.struct(*(_quoted(c) for c in df.columns))).alias("__strat_row")
     )
     copies = number_copies(groups, F.col("__strat_n"), "__strat_copy")
@@ -436,6 +436,25 @@ def bernoulli_split(
     return copies.select(*(row.getField(c).alias(c) for c in df.columns), _split_of_draw(u, train, val).alias(SPLIT_COLUMN))
 
 
+def record_hash_split(
+    df: DataFrame, train: float = 0.64, val: float = 0.16, test: float = 0.2, seed: int = 42
+) -> DataFrame:
+    """Approximate split by a seeded hash of each record's values: identical records always share a set.
+
+    Needs no other rows, so it also labels the records of a stream as they arrive.
+    """
+    check_ratios(train, val, test)
+    if SPLIT_COLUMN in df.columns:
+        raise ValueError(f"the input already has a {SPLIT_COLUMN!r} column, which would be overwritten")
+    return df.withColumn(SPLIT_COLUMN, _split_of_draw(uniform_draw(row_digest(df.schema.fields), seed), train, val))
+
+
+def _exact_digest(fields: Sequence[T.StructField]) -> Column:
+    """A row's digest that also tells 0.0 from -0.0, which hashes and groupings take for equal."""
+    fractions = [_quoted(f.name).cast("string") for f in fields if any(t in f.dataType.simpleString() for t in ("double", "float"))]
+    return F.concat(row_digest(fields), F.hex(F.xxhash64(F.lit(0), *fractions)))
+
+
 def _split_of_draw(u: Column, train: float, val: float) -> Column:
     return (
         F.when(u < F.lit(float(train)), F.lit("train"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratiform.operators import profile
+from stratiform.operators.grouped_split import grouped_split
 from stratiform.operators.split import (
     bernoulli_split,
     quota_frame,
@@ -118,10 +119,10 @@ def write_loan_splits(
 ) -> DataFrame:
     """Persist the 64/16/20 split as ``split=train|val|test`` folders and read it back.
 
-    Ratios and classes are validated before anything is written; existing
-    output is never replaced unless ``mode='overwrite'``, except for the
-    leftovers of a stopped run of this job. ``mode='resume'`` makes a rerun
-    after a stop finish the job (or do nothing if the first run completed).
+    Ratios and classes are validated before anything is written, and existing
+    output is never replaced unless ``mode='overwrite'``. A stopped run leaves
+    nothing at ``path``; ``mode='resume'`` makes a rerun finish the job, or do
+    nothing if the first run completed.
     """
     from stratiform.sources.scratch import fresh_path
     from stratiform.sources.sinks import read_splits, write_splits
@@ -133,6 +134,28 @@ def write_loan_splits(
     return read_splits(spark, path, source.schema).select(*labelled.columns)
 
 
+def applicant_grouped_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The 64/16/20 split with all applications of a person in one set, so that none is both learned from and tested."""
+    return grouped_split(applications(spark, folder), "applicant_id", seed=SEED, **RATIOS)
+
+
+def extend_loan_splits(
+    spark: SparkSession, folder: str, path: str | None = None, since: str = "2024-01-01"
+) -> DataFrame:
+    """Store the sets of the applications received before ``since``, add the later ones as a delivery, read all back.
+
+    Each batch is split by itself, so the delivery moves no earlier row to another set.
+    """
+    from stratiform.sources.scratch import fresh_path
+    from stratiform.sources.split_store import add_delivery, stored_splits
+
+    path = path or fresh_path(spark, "growing-loan-splits")
+    source, new = applications(spark, folder), F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
+    add_delivery(source.where(~new), path, f"before-{since}", LABEL, seed=SEED, **RATIOS)
+    add_delivery(source.where(new), path, f"since-{since}", LABEL, seed=SEED, **RATIOS)
+    return stored_splits(spark, path)
+
+
 def csv_roundtrip_check(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write the applications as CSV, read them back with their schema, count changed values."""
     from stratiform.plans.checks import column_roundtrip_report

@@ -1,4 +1,4 @@
-"""Streaming jobs: running class counts, token census, extract ingestion, hash split.
+"""Streaming jobs: running class counts, token census, extract ingestion, hash split and its report.
 
 Every job takes a checkpoint folder (progress and state, on shared storage)
 and an output folder, starts a Structured Streaming query and returns it.
@@ -17,11 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratiform.functions.csv_text import NULL_TOKENS
 from stratiform.operators.nulls import census_by_position
-from stratiform.operators.split import bernoulli_split
+from stratiform.operators.profile import split_order
+from stratiform.operators.split import record_hash_split
 from stratiform.sources.csv_load import load_records
 from stratiform.sources.csv_scan import file_records
 from stratiform.sources.extracts import common_header, data_records, file_headers
-from stratiform.streaming.sinks import latest_per_key, read_batches, write_batch
+from stratiform.streaming.sinks import read_batches, read_totals, write_batch, write_totals
 
 
 def _start(writer, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
@@ -41,25 +42,59 @@ def running_class_counts(
     """Keep per-label record counts current as records arrive.
 
     Counts live in the streaming state store (no watermark, so no record is
-    ever dropped as late); each batch writes the totals of the labels it
-    changed. Read the current totals with :func:`current_class_distribution`.
+    ever dropped as late); each batch writes all totals, one row per label.
+    Read them with :func:`current_class_distribution`.
     """
     counts = stream.groupBy(F.col(f"`{label}`").alias("label")).agg(F.count(F.lit(1)).alias("n"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, sink, batch_id)
+    return _start_totals(counts, sink, checkpoint, available_now, interval)
+
+
+def _start_totals(totals: DataFrame, sink: str, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+    writer = totals.writeStream.outputMode("complete").foreachBatch(
+        lambda batch, batch_id: write_totals(batch, sink, batch_id)
     )
     return _start(writer, checkpoint, available_now, interval)
 
 
 def current_class_distribution(spark: SparkSession, sink: str) -> DataFrame:
     """``(label, n, share)`` from the latest totals, non-null labels only, largest first."""
-    totals = latest_per_key(read_batches(spark, sink), ["label"]).where(F.col("label").isNotNull())
+    totals = read_totals(spark, sink).where(F.col("label").isNotNull())
     share = F.col("n") / F.sum("n").over(Window.partitionBy())
     return totals.select("label", F.col("n").cast("bigint"), share.alias("share")).orderBy(
         F.desc("n"), F.asc("label")
     )
 
 
+def running_split_report(
+    stream: DataFrame,
+    label: str,
+    sink: str,
+    checkpoint: str,
+    train: float = 0.64,
+    val: float = 0.16,
+    test: float = 0.2,
+    seed: int = 42,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Keep the size and class counts of the sets of :func:`hash_split_stream` current as records arrive.
+
+    Every record counts, however late. Read the report with :func:`current_split_report`, also while the
+    query runs.
+    """
+    labelled = record_hash_split(stream, train=train, val=val, test=test, seed=seed)
+    counts = labelled.groupBy("split", F.col(f"`{label}`").alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("n_cols", F.lit(len(stream.columns)).cast("bigint"))
+    return _start_totals(counts, sink, checkpoint, available_now, interval)
+
+
+def current_split_report(spark: SparkSession, sink: str) -> DataFrame:
+    """``(split, label, n, share, n_rows, n_cols)`` from the latest totals: train, val, test, largest class first."""
+    rows = F.sum("n").over(Window.partitionBy("split"))
+    report = read_totals(spark, sink).select("split", "label", "n", (F.col("n") / rows).alias("share"), rows.alias("n_rows"), "n_cols")
+    return report.orderBy(split_order(F.col("split")), F.desc("n"), F.asc("label"))
+
+
 def has_header(records: DataFrame) -> bool:
     """Whether any file of the batch has a header line (empty files have none)."""
     return file_headers(records).limit(1).count() > 0
@@ -173,6 +208,6 @@ def hash_split_stream(
     batching, restarts and reruns never change it. Written with the exactly-once
     file sink.
     """
-    labelled = bernoulli_split(stream, train=train, val=val, test=test, seed=seed)
+    labelled = record_hash_split(stream, train=train, val=val, test=test, seed=seed)
     writer = labelled.writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, available_now, interval)

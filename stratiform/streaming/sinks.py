@@ -4,12 +4,15 @@ Each micro-batch writes its rows to ``<sink>/batch_id=<id>/``, replacing that
 folder if it exists. A batch that is replayed after a failure or restart has
 the same id and the same input, so it replaces its own partial output rather
 than adding a second copy: the sink holds every batch exactly once.
+
+Running totals are written whole after each micro-batch, and readers take the latest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from stratiform.sources.files import exists, names_in
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
@@ -45,7 +48,28 @@ def read_batches(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.option("basePath", sink).parquet(*folders)
 
 
-def latest_per_key(df: DataFrame, keys: list[str], batch_col: str = "batch_id") -> DataFrame:
-    """For each key, the row written by the latest batch (running totals in update mode)."""
-    w = Window.partitionBy(*keys).orderBy(F.desc(batch_col))
-    return df.withColumn("__rk", F.row_number().over(w)).where("__rk = 1").drop("__rk", batch_col)
+def _totals_folder(sink: str, batch_id: int) -> str:
+    """The batch number's digits in pairs, one folder below the other, so that no folder has many entries."""
+    digits = f"{batch_id:010d}"
+    return "/".join([sink, *(digits[i : i + 2] for i in range(0, len(digits), 2))])
+
+
+def write_totals(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Write the complete totals after a micro-batch, replacing an earlier attempt of the same batch."""
+    df.write.mode("overwrite").parquet(_totals_folder(sink, int(batch_id)))
+
+
+def read_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """The totals of the latest micro-batch whose write completed; finds it without listing the others."""
+    digits: list[str] = []
+    for _ in range(5):
+        names = [name for name in names_in(spark, "/".join([sink, *digits])) if name.isdigit()]
+        if not names:
+            raise FileNotFoundError(f"no totals under {sink}")
+        digits.append(max(names, key=int))
+    latest = int("".join(digits))
+    for batch_id in (latest, latest - 1):
+        # Batches are written in turn, so only the last one can be incomplete.
+        if batch_id >= 0 and exists(spark, f"{_totals_folder(sink, batch_id)}/_SUCCESS"):
+            return spark.read.parquet(_totals_folder(sink, batch_id))
+    raise FileNotFoundError(f"no complete totals under {sink}")

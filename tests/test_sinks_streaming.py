@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratiform.operators.split import stratified_split
-from stratiform.sources.sinks import output_state, read_splits, write_splits
+from stratiform.sources.sinks import read_splits, write_splits
 from stratiform.streaming import jobs
 from stratiform.streaming.sinks import read_batches
 from stratiform.streaming.sources import file_arrivals, table_stream
@@ -31,7 +31,7 @@ def test_write_read_back_unchanged(spark, loans, tmp_path):
     write_splits(labelled, path)
     back = read_splits(spark, path, loans.schema).select(*labelled.columns)
     assert back.exceptAll(labelled).count() == 0 and labelled.exceptAll(back).count() == 0
-    assert output_state(spark, path) == "complete"
+    assert [p.name for p in tmp_path.iterdir()] == ["splits"]
 
 
 def test_complete_output_is_not_replaced(spark, loans, tmp_path):
@@ -58,18 +58,41 @@ def test_unrelated_folder_is_left_alone(spark, loans, tmp_path):
     assert (path / "ledger.csv").read_text().startswith("id,")
 
 
-def test_stopped_write_is_replaced(spark, loans, tmp_path):
-    path = tmp_path / "splits"
+def test_rerun_keeps_output_of_the_same_parameters_only(spark, loans, tmp_path):
+    path = str(tmp_path / "splits")
     labelled = stratified_split(loans, "loan_status", key="id")
-    write_splits(labelled, str(path), parameters={"seed": 42})
-    # As if the run had stopped before it committed.
-    (path / "_SUCCESS").rename(tmp_path / "marker")
-    assert output_state(spark, str(path)) == "partial"
-    write_splits(labelled, str(path), parameters={"seed": 42})
-    assert read_splits(spark, str(path), loans.schema).count() == 120
-    write_splits(labelled, str(path), mode="resume", parameters={"seed": 42})
+    write_splits(labelled, path, mode="resume", parameters={"seed": 42})
+    write_splits(labelled, path, mode="resume", parameters={"seed": 42})
     with pytest.raises(FileExistsError):
-        write_splits(labelled, str(path), mode="resume", parameters={"seed": 7})
+        write_splits(labelled, path, mode="resume", parameters={"seed": 7})
+    assert read_splits(spark, path, loans.schema).count() == 120
+
+
+def test_nothing_is_deleted_without_success_markers(spark, loans, tmp_path):
+    labelled = stratified_split(loans, "loan_status", key="id")
+    path = tmp_path / "splits"
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    configuration = spark.sparkContext._jsc.hadoopConfiguration()
+    configuration.set(marker, "false")
+    try:
+        write_splits(labelled, str(path))
+        (path / "ledger.csv").write_text("id\n1\n")
+        with pytest.raises(FileExistsError):
+            write_splits(labelled, str(path))
+        assert (path / "ledger.csv").exists()
+        write_splits(labelled, str(path), mode="overwrite")
+    finally:
+        configuration.unset(marker)
+    assert read_splits(spark, str(path), loans.schema).count() == 120
+    replaced = [p for p in tmp_path.iterdir() if p.name.startswith("_splits.replaced-")]
+    assert len(replaced) == 1 and (replaced[0] / "ledger.csv").exists()
+
+
+def test_failed_write_leaves_nothing(spark, loans, tmp_path):
+    broken = loans.withColumn("split", F.when(F.col("id") > 60, F.raise_error(F.lit("made to fail"))).otherwise("train"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_splits(broken, str(tmp_path / "splits"))
+    assert list(tmp_path.iterdir()) == []
 
 
 def _land(folder, name, df, when):

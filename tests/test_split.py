@@ -167,3 +167,9 @@ def test_bernoulli_copies_draw_for_themselves(spark):
     rows = spark.range(20_000).selectExpr("if(id % 2 = 0, -1, id) as a")
     parts = {r["split"]: r["count"] for r in bernoulli_split(rows).groupBy("split").count().collect()}
     assert abs(parts["train"] - 12800) <= 274 and sum(parts.values()) == 20_000
+
+
+def test_random_split_keeps_every_rows_own_values(spark):
+    rows = [(i % 2, x) for i in range(50) for x in (0.0, -0.0, float("nan"), None)]
+    found = bernoulli_split(spark.createDataFrame(rows, "label int, x double"))
+    assert sorted((r["label"], str(r["x"])) for r in found.collect()) == sorted((a, str(b)) for a, b in rows)
