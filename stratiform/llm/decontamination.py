@@ -85,7 +85,8 @@ def find_contamination(
     Null texts hold nothing. Rows that repeat an id are taken as one document, and so are rows without one
     (``doc_id`` is then null).
     """
-    source = _both_cases(docs.where(F.col(f"`{text_column}`").isNotNull()), id_column, text_column, "doc_id")
+    docs = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text")).where("text is not null")
+    source = _both_cases(docs, "id", "text", "doc_id")
     items = _both_cases(benchmark.where(F.col(item_column).isNotNull() & F.col(item_text_column).isNotNull()), item_column, item_text_column, "item_id")
     windows = materialize(benchmark_windows(items), "benchmark-windows")
     known = F.broadcast(windows) if windows.count() <= BROADCAST_WINDOWS else windows
@@ -95,8 +96,8 @@ def find_contamination(
     share = F.countDistinct("hash") / F.first("windows")
     likely = met.groupBy("doc_id", "item_id").agg(share.alias("share")).where(F.col("share") >= COVERED_SHARE)
     met = met.join(likely.select("doc_id", "item_id"), _same("doc_id", met, likely) & (met.item_id == likely.item_id), "left_semi")
-    found = _consistent(met, source, items, "item_id", "text")
-    whole = _whole_questions(source, items.join(windows.select("item_id").distinct(), "item_id", "left_anti"))
+    found = _consistent(met, docs, items)
+    whole = _whole_questions(docs, items.join(windows.select("item_id").distinct(), "item_id", "left_anti"))
     found = found if whole is None else found.unionByName(whole)
     return found.groupBy(F.col("doc_id.id").alias("doc_id"), F.col("item_id.id").alias("item_id")).agg(F.max("covered").alias("covered"))
 
@@ -108,7 +109,14 @@ def _both_cases(rows: DataFrame, id_column: str, text_column: str, name: str) ->
     return both.select(F.struct("id", "lowered").alias(name), F.when(F.col("lowered"), F.lower("text")).otherwise(F.col("text")).alias("text"))
 
 
-def _whole_questions(source: DataFrame, items: DataFrame) -> DataFrame | None:
+def _texts_of(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Texts, in both cases, of the documents in ``found`` only; others are left out where they are read."""
+    ids = materialize(found.select("doc_id.id").distinct(), "found-documents")
+    known = F.broadcast(ids) if ids.count() <= BROADCAST_WINDOWS else ids
+    return _both_cases(docs.join(known, docs["id"].eqNullSafe(ids["id"]), "left_semi"), "id", "text", "doc_id")
+
+
+def _whole_questions(docs: DataFrame, items: DataFrame) -> DataFrame | None:
     """Documents that hold all words of a question in a row; None if there are no such questions."""
     solid = lambda text: F.filter(_words(text), lambda word: word != "")
     items = items.where("item_id.lowered").select("item_id", solid(F.col("text")).alias("item_words")).where(F.size("item_words") > 0)
@@ -117,10 +125,12 @@ def _whole_questions(source: DataFrame, items: DataFrame) -> DataFrame | None:
     sizes = [row["size"] for row in items.select("size").distinct().collect()]
     if not sizes:
         return None
-    texts = source.where("doc_id.lowered").select("doc_id", solid(F.col("text")).alias("words"))
+    lowered = lambda source: source.where("doc_id.lowered").select("doc_id", solid(F.col("text")).alias("words"))
     starts = lambda size: F.transform(F.col("words"), lambda _, i: F.xxhash64(F.slice("words", i + 1, F.lit(size))))
     hashes = F.array_distinct(F.concat(*(starts(size) for size in sizes)))
-    near = texts.select("doc_id", F.explode(hashes).alias("hash")).join(items, "hash").select("doc_id", "item_id", "item_words").distinct()
+    starting = lowered(_both_cases(docs, "id", "text", "doc_id")).select("doc_id", F.explode(hashes).alias("hash"))
+    near = materialize(starting.join(items, "hash").select("doc_id", "item_id", "item_words").distinct(), "likely-documents")
+    texts = lowered(_texts_of(near, docs))
     padded = lambda words: F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
     both = near.join(texts, _same("doc_id", near, texts)).drop(texts["doc_id"])
     return both.where(F.contains(padded("words"), padded("item_words"))).select("doc_id", "item_id", F.lit(1.0).alias("covered")).distinct()
@@ -130,15 +140,14 @@ def _same(name: str, left: DataFrame, right: DataFrame) -> Column:
     return left[name].eqNullSafe(right[name])
 
 
-def _consistent(met: DataFrame, source: DataFrame, benchmark: DataFrame, item_column: str, item_text_column: str) -> DataFrame:
+def _consistent(met: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
     """Keep alignments in which every value of the question always meets the same value."""
     runs = met.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(
         F.collect_set("at").alias("places"), F.collect_set("hash").alias("hashes"), F.first("windows").alias("windows")
     )
     runs = materialize(runs, "alignments")
-    ids = runs.select("doc_id").distinct()
-    texts = source.join(ids, _same("doc_id", source, ids), "left_semi").select("doc_id", _words(F.col("text")).alias("words"))
-    items = benchmark.select(F.col(item_column).alias("item_id"), _words(F.col(item_text_column)).alias("item_words"))
+    texts = _texts_of(runs, docs).select("doc_id", _words(F.col("text")).alias("words"))
+    items = items.select("item_id", _words(F.col("text")).alias("item_words"))
     both = runs.join(texts, _same("doc_id", runs, texts)).drop(texts["doc_id"]).join(items, "item_id")
     spots = F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(at, at + WINDOW_WORDS - 1))))
     pairs = F.transform(
