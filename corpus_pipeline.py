@@ -25,10 +25,12 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     The model learns from the stored labels, without those that say undetermined. If no document has a label,
     there is nothing to learn from, and all documents with letters stay as they are.
     """
+    # Only texts without letters have no predicted language. A filter on the prediction would run the model twice.
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
     model = fit_languages(docs.where(~held_out(F.col("doc_id")) & (F.col("lang") != UNDETERMINED)))
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.withColumn("lang", language_of(model, F.col("text"))["lang_pred"]).where(F.col("lang") != UNDETERMINED)
+        return docs
+    return docs.withColumn("lang", language_of(model, F.col("text"))["lang_pred"])
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +41,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    kept = near_duplicate_components(docs).where("kept").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi")
+    kept = near_duplicate_components(docs).where("kept").select("id")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
