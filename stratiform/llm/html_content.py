@@ -24,40 +24,44 @@ from stratiform.sources.tables import read_table
 TRAINING_PAGES = 250
 STEPS = 120
 
-_MAIN_HINT = re.compile(r"article|content|post|entry|story|main|body|text", re.I)
-_OTHER_HINTS = [
-    re.compile(words, re.I)
-    for words in (
-        r"nav|menu|breadcrumb|pagination|toolbar|tabs",
-        r"header|masthead|logo",
-        r"footer|copyright|legal",
-        r"side|aside|related|widget|recommend|share|social|tags",
-        r"cookie|notice|consent|alert|popup|modal|newsletter|gdpr|banner",
-        r"\bads?\b|\bad[-_]|advert|sponsor|promo",
-        r"form|search|login|signup|subscribe",
-        r"comment|disqus|repl(y|ies)|respond",
+_MAIN_NAMES = set("article content post entry story main body text".split())
+_OTHER_NAMES = [
+    set(names.split())
+    for names in (
+        "nav navbar navigation menu submenu breadcrumb breadcrumbs pagination pager toolbar tabs",
+        "header masthead logo topbar",
+        "footer copyright legal colophon",
+        "side sidebar aside related widget widgets recommended recommendations share sharing social tags",
+        "cookie cookies notice consent alert popup modal newsletter gdpr banner",
+        "ad ads advert adverts advertisement sponsor sponsored promo promotion",
+        "form search login signup subscribe",
+        "comment comments disqus reply replies respond responses",
     )
 ]
+"""Words in class and id names that tell what an element is for."""
+_NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _TAGS = [
     {"nav", "menu"}, {"header"}, {"footer"}, {"aside"}, {"form", "fieldset", "dialog"}, {"article", "main"},
     {"p", "blockquote", "pre"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"ul", "ol", "li", "dl", "dt", "dd"},
     {"table", "tbody", "tr", "td", "th"}, {"div", "section"}, {"html", "body"},
 ]
-FEATURES = 1 + len(_TAGS) + 1 + len(_OTHER_HINTS) + 4
+FEATURES = 1 + len(_TAGS) + 1 + len(_OTHER_NAMES) + 5
 
 
 @cache
 def _looks(tag: str, hints: str) -> tuple[float, ...]:
-    other = [float(bool(pattern.search(hints))) for pattern in _OTHER_HINTS]
-    main = float(bool(_MAIN_HINT.search(hints)) and not any(other))
+    parts = {part.lower() for part in _NAME_PART.findall(hints)}
+    other = [float(bool(parts & names)) for names in _OTHER_NAMES]
+    main = float(bool(parts & _MAIN_NAMES) and not any(other))
     return (1.0, *(float(tag in group) for group in _TAGS), main, *other)
 
 
 def node_features(node: Node) -> tuple[float, ...]:
-    """A node's own properties: element, names, amount of text and share of it in links."""
+    """A node's own properties: element, names, amount of text, share of it in links, text outside any container."""
     linked = node.linked / node.letters if node.letters else 0.0
     looks = _looks if len(node.hints) < 200 else _looks.__wrapped__
-    return (*looks(node.tag, node.hints), float(node.letters > 0), min(math.log1p(node.letters) / 8, 1.5), linked, linked * linked)
+    text_alone = float(node.outer and any(node.tag in group for group in _TAGS[6:8]))
+    return (*looks(node.tag, node.hints), text_alone, float(node.letters > 0), min(math.log1p(node.letters) / 8, 1.5), linked, linked * linked)
 
 
 def marginals(parents: list[int], own: list[float], pair: list[float]) -> list[tuple[float, float, float]]:

@@ -38,7 +38,7 @@ _CLOSED_BY = {
 
 @dataclass
 class Node:
-    """A block element; ``parent`` and the places in ``blocks`` are indices."""
+    """A block element; ``parent`` and the places in ``blocks`` are indices. ``outer``: directly in the page's body."""
 
     tag: str
     hints: str
@@ -46,6 +46,7 @@ class Node:
     letters: int = 0
     linked: int = 0
     blocks: list[int] = field(default_factory=list)
+    outer: bool = False
 
 
 class PageTree(HTMLParser):
@@ -142,7 +143,7 @@ class PageTree(HTMLParser):
         if tag in _CLOSED_BY.get(self._open[-1][0], ()):
             self._open.pop()
         hints = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "aria-label"))
-        self.nodes.append(Node(tag, hints, self._open[-1][1]))
+        self.nodes.append(Node(tag, hints, self._open[-1][1], outer=self._open[-1][0] in ("html", "body")))
         self._open.append((tag, len(self.nodes) - 1))
         self._links = 0
 

@@ -52,7 +52,16 @@ def labelled_page(seed: int) -> tuple[str, list[str]]:
     if draw.random() < 0.25:
         body.append(_part(draw, "comments"))
     tag, name = draw.choice(_ROLES["article"])
-    article = f'<{tag} class="{name}">{"".join(body)}</{tag}>'
+    chance = draw.random()
+    if chance < 0.15:
+        article = "".join(body)
+    elif chance < 0.4:
+        # A container whose name says nothing.
+        name = "-".join("".join(draw.choices("abdeiklmorstu", k=draw.randint(3, 9))) for _ in range(draw.randint(0, 3)))
+        tag = draw.choice(["div", "div", "section", tag])
+        article = f'<{tag} id="{name}">{"".join(body)}</{tag}>'
+    else:
+        article = f'<{tag} class="{name}">{"".join(body)}</{tag}>'
     before = [_part(draw, r) for r in ("header", "menu", "notice", "advert") if draw.random() < 0.6]
     after = [_part(draw, r) for r in ("comments", "side", "form", "advert", "footer") if draw.random() < 0.5]
     page = "".join([*before, article, *after])

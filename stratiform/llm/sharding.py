@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratiform.sources.scratch import fresh_path, materialize
 from stratiform.sources.tables import read_table
@@ -64,10 +65,11 @@ def write_shards(
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All ``documents`` written to eight shards and read back: where each landed, with its size."""
-    path = fresh_path(spark, "shards")
-    write_shards(read_table(spark, folder, "documents"), path)
+    path, docs = fresh_path(spark, "shards"), read_table(spark, folder, "documents")
+    write_shards(docs, path)
     text = F.coalesce(F.col("row.text"), F.lit(""))
-    return spark.read.parquet(path).select(
+    columns = T.StructType([T.StructField("slot", T.LongType()), T.StructField("row", docs.schema), T.StructField("shard", T.IntegerType())])
+    return spark.read.schema(columns).parquet(path).select(
         "row.doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),

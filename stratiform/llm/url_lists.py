@@ -15,14 +15,15 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     ``listed`` tells whether the entry adds the pattern to the list or takes it off. An interval lasts
     until the pattern's next entry on that list, or has no end (null). Of several entries at one time an
-    addition prevails. Entries with a null in any column are ignored.
+    addition prevails. Case doesn't matter. Entries with a null in any column are ignored.
     """
-    one = entries.dropna(subset=["list", "pattern", "listed", "dated"]).groupBy("list", "pattern", "dated").agg(F.bool_or("listed").alias("listed"))
+    entries = entries.dropna(subset=["list", "pattern", "listed", "dated"]).withColumn("pattern", F.lower("pattern"))
+    one = entries.groupBy("list", "pattern", "dated").agg(F.bool_or("listed").alias("listed"))
     order = Window.partitionBy("list", "pattern").orderBy("dated")
     return (
         one.withColumn("valid_until", F.lead("dated").over(order))
         .where("listed")
-        .select("list", F.lower("pattern").alias("pattern"), F.col("dated").alias("valid_from"), "valid_until")
+        .select("list", "pattern", F.col("dated").alias("valid_from"), "valid_until")
     )
 
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import pytest
 
@@ -15,7 +16,7 @@ from stratiform.llm.line_dedup import remove_repeated_passages
 from stratiform.llm.near_duplicates import near_duplicate_components
 from stratiform.llm.packing import pack_documents
 from stratiform.llm.packing_plan import plan_sequences
-from stratiform.llm.sharding import write_shards
+from stratiform.llm.sharding import document_shards, write_shards
 from stratiform.llm.simhash import fingerprints, with_following, within_radius
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "one two three", "One  TWO three", "é " * 3000, "x" * 30000]
@@ -212,3 +213,14 @@ def test_shards_hold_every_row_once(spark, tmp_path):
     assert all(s == list(range(len(s))) for s in slots.values())
     digest = lambda rows: sorted(hashlib.md5(repr((r["doc_id"], r["text"])).encode()).hexdigest() for r in rows)
     assert digest(rows) == digest(docs.collect())
+
+
+def test_shards_of_a_whole_table_and_of_none(spark, tmp_path):
+    docs = frame(spark, ODD_TEXTS)
+    for name, rows in (("some", docs), ("none", docs.limit(0))):
+        rows.write.parquet(str(tmp_path / name / "documents.parquet"))
+        found = {r["doc_id"]: r for r in document_shards(spark, str(tmp_path / name)).collect()}
+        assert len(found) == rows.count()
+        for row in rows.collect():
+            content = (row["text"] or "").encode()
+            assert (found[row["doc_id"]]["size"], found[row["doc_id"]]["text_crc32"]) == (len(content) + 1, zlib.crc32(content))

@@ -4,7 +4,7 @@ import gzip
 from dataclasses import replace
 from datetime import datetime
 
-from stratiform.llm.html_content import extract_main_text, fit_content_model, node_features
+from stratiform.llm.html_content import extract_main_text, fit_content_model, main_text, node_features
 from stratiform.llm.html_tree import PageTree
 from stratiform.llm.page_layouts import labelled_page
 from stratiform.llm.url_lists import judge_captures
@@ -28,6 +28,19 @@ def test_main_text_of_unseen_pages(spark):
     assert sum(found[i + 5] == "\n\n".join(blocks) for i, (_, blocks) in enumerate(unseen)) >= 80
 
 
+def test_articles_are_found_whatever_their_container_is_called():
+    weights = fit_content_model(labelled_page(seed) for seed in range(250))
+    long = "Words of a long paragraph that goes on for the reader, with commas, and more of them. " * 6
+    blocks = ["A heading here", f"{long}one", f"{long}two"]
+    body = f"<h1>{blocks[0]}</h1><p>{blocks[1]}</p><p>{blocks[2]}</p>"
+    menu, footer = '<nav><ul><li><a href="/">Home</a></li><li><a href="/">News</a></li></ul></nav>', "<footer><p>Copyright us</p></footer>"
+    containers = ['<article id="president-visits-platform">{}</article>', '<div class="information">{}</div>', '<div id="zq81">{}</div>', "{}"]
+    for container in containers:
+        for page in ("{}", menu + "{}" + footer):
+            html = f"<html><body>{page.format(container.format(body))}</body></html>"
+            assert main_text(html, weights).split("\n\n") == blocks
+
+
 def test_only_hidden_parts_are_left_out():
     blocks = lambda html: PageTree(html).blocks
     assert blocks("<p>Mass is <math><mi>m</mi><mo>=</mo><mn>2</mn></math> here</p>") == ["Mass is m=2 here"]
@@ -62,7 +75,7 @@ def test_archive_round_trip(spark, tmp_path):
 
 def test_lists_count_as_of_the_capture(spark):
     day = lambda d: datetime(2024, 1, d)
-    entries = [("spam", "b.org", True, day(5)), ("spam", "b.org", False, day(10)), ("ads", "a.b.org/x", True, day(7)), ("ads", None, True, day(1))]
+    entries = [("spam", "B.org", True, day(5)), ("spam", "b.org", False, day(10)), ("ads", "a.b.org/x", True, day(7)), ("ads", None, True, day(1))]
     captures = [(1, "http://a.b.org/x/y?q", day(4)), (2, "http://A.b.org:80/x/y", day(8)), (3, "http://a.b.org/z", day(5)), (4, "http://b.org", day(10)), (5, None, day(6)), (6, "http://b.org", None)]
     found = judge_captures(
         spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
