@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratiform.functions.csv_text import NULL_TOKENS
 from stratiform.operators.inference import infer_types
@@ -296,3 +297,15 @@ def test_prepare_from_extracts_counts_are_quotas(spark, data_dir):
     report = extracts.prepare_from_csv_extracts(spark, folder).collect()
     assert {(r["split"], r["label"]): r["n"] for r in report} == {k: v for k, v in want.items() if v}
     assert {r["n_cols"] for r in report} == {15}
+
+
+def test_one_pass_reader_gives_the_same_table(spark, tmp_path):
+    # Made-up extract: tokens, a short record, quotes, padding, CR LF and a value that is no number.
+    (tmp_path / "a.csv").write_bytes(b'x,y,z\r\n1,NA," p, ""q"""\r\n2\r\n\r\n3,0.5,""\r\nfour,1,r\r\n5,1e3,None\r\n')
+    schema = T.StructType([T.StructField("x", T.LongType()), T.StructField("y", T.DoubleType()), T.StructField("z", T.StringType())])
+    both = [sorted(map(tuple, csv_scan(spark, str(tmp_path), schema, multiline=m).collect())) for m in (True, False)]
+    assert both[0] == both[1] == [(1, None, ' p, "q"'), (2, None, None), (3, 0.5, None), (5, 1000.0, None)]
+    (tmp_path / "b.csv").write_text("x,y,z\n1,2,3,\n")
+    for multiline in (True, False):
+        with pytest.raises(Exception, match="more fields than the 3-column header"):
+            csv_scan(spark, str(tmp_path), schema, multiline=multiline).select("x").collect()
