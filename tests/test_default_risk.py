@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from stratiform.operators.default_model import FEATURES, fit_default_model, fit_preprocessor, with_default_score
+from stratiform.operators.default_model import fit_default_model, fit_preprocessor, with_default_score
 from stratiform.operators.ranking import area_under_roc
 from stratiform.plans import default_risk
 
