@@ -1,4 +1,4 @@
-"""Streaming jobs: running class counts, token census, extract ingestion, hash split and its report.
+"""Streaming jobs: running class counts, token census, extract ingestion, hash split and its report, current records.
 
 Every job takes a checkpoint folder (progress and state, on shared storage)
 and an output folder, starts a Structured Streaming query and returns it.
@@ -10,6 +10,8 @@ nor repeats input.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,10 @@ from stratiform.operators.split import record_hash_split
 from stratiform.sources.csv_load import load_records
 from stratiform.sources.csv_scan import file_records
 from stratiform.sources.extracts import common_header, data_records, file_headers
-from stratiform.streaming.sinks import read_batches, read_totals, write_batch, write_totals
+from stratiform.streaming.sinks import committed_batches, latest_totals, read_batches, read_totals, write_batch, write_totals
+
+MERGE_EVERY = 16
+"""Micro-batches after which the current records are written whole."""
 
 
 def _start(writer, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
@@ -211,3 +216,56 @@ def hash_split_stream(
     labelled = record_hash_split(stream, train=train, val=val, test=test, seed=seed)
     writer = labelled.writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, available_now, interval)
+
+
+def latest_versions(records: DataFrame, key: str, version: str) -> DataFrame:
+    """One whole record per ``key``: that with the greatest ``version``.
+
+    Among different records of that version, the greatest by its columns from left to right is taken; nulls are
+    the least. The choice doesn't depend on the order of the records.
+    """
+    columns = [F.col(f"`{name}`") for name in records.columns]
+    latest = F.max(F.struct(F.col(f"`{version}`").alias("version"), F.struct(*columns).alias("record")))
+    return records.groupBy(F.col(f"`{key}`").alias("key")).agg(latest.alias("latest")).select("latest.record.*")
+
+
+def current_records_stream(
+    stream: DataFrame,
+    key: str,
+    version: str,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Keep the latest version of every record while versions arrive in any order, late or repeatedly.
+
+    Every micro-batch adds its own latest versions to ``sink``; each sixteenth also merges them with all earlier
+    ones. Nothing that a reader may use is changed, so :func:`current_records` gives whole updates at any time.
+    """
+    spark = stream.sparkSession
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        group = batch_id // MERGE_EVERY
+        write_batch(latest_versions(batch, key, version), f"{sink}/arrived/{group}", batch_id)
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            write_totals(_current(spark, key, version, sink, group - 1), f"{sink}/merged", group)
+
+    return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now, interval)
+
+
+def _current(spark: SparkSession, key: str, version: str, sink: str, merged: int) -> DataFrame:
+    """The latest versions in the merged table of a group of micro-batches (-1: none) and in the group after it."""
+    recent = committed_batches(spark, f"{sink}/arrived/{merged + 1}")
+    parts = [spark.read.parquet(*recent)] if recent else []
+    if merged >= 0:
+        parts.append(read_totals(spark, f"{sink}/merged", merged))
+    if not parts:
+        raise FileNotFoundError(f"no records under {sink}")
+    return latest_versions(reduce(DataFrame.unionByName, parts), key, version)
+
+
+def current_records(spark: SparkSession, key: str, version: str, sink: str) -> DataFrame:
+    """The latest version of every record that has arrived, also while :func:`current_records_stream` runs."""
+    merged = latest_totals(spark, f"{sink}/merged")
+    return _current(spark, key, version, sink, -1 if merged is None else merged)

@@ -59,17 +59,25 @@ def write_totals(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_totals_folder(sink, int(batch_id)))
 
 
-def read_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """The totals of the latest micro-batch whose write completed; finds it without listing the others."""
+def latest_totals(spark: SparkSession, sink: str) -> int | None:
+    """Number of the latest micro-batch whose totals are complete; finds it without listing the others."""
     digits: list[str] = []
     for _ in range(5):
         names = [name for name in names_in(spark, "/".join([sink, *digits])) if name.isdigit()]
         if not names:
-            raise FileNotFoundError(f"no totals under {sink}")
+            return None
         digits.append(max(names, key=int))
     latest = int("".join(digits))
     for batch_id in (latest, latest - 1):
         # Batches are written in turn, so only the last one can be incomplete.
         if batch_id >= 0 and exists(spark, f"{_totals_folder(sink, batch_id)}/_SUCCESS"):
-            return spark.read.parquet(_totals_folder(sink, batch_id))
-    raise FileNotFoundError(f"no complete totals under {sink}")
+            return batch_id
+    return None
+
+
+def read_totals(spark: SparkSession, sink: str, batch_id: int | None = None) -> DataFrame:
+    """The totals of a micro-batch, by default the latest complete ones."""
+    batch_id = latest_totals(spark, sink) if batch_id is None else batch_id
+    if batch_id is None:
+        raise FileNotFoundError(f"no complete totals under {sink}")
+    return spark.read.parquet(_totals_folder(sink, batch_id))
