@@ -2,11 +2,17 @@
 
 An archive is a folder with two Parquet tables. ``payloads`` holds each different payload once, under its
 SHA-256. ``headers`` holds every record's exact header block and the digest of its payload. Joining them
-gives the original records back.
+gives the original records back. Archives are written as WARC files, and made from given ones.
 """
 
 from __future__ import annotations
 
+import gzip
+import io
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +22,13 @@ from stratiform.sources.tables import read_table
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORD_END = "\r\n\r\n"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
+FILE_BYTES = 32 << 20
+"""Payload bytes that a WARC file holds on average; a task reads a file whole."""
+BATCH_BYTES = 8 << 20
+REVISIT_PARTS = 16
+"""Tasks among which the revisits of one record are dealt."""
+BROADCAST_RECORDS = 500_000
+"""Revisited records whose names are sent to all tasks; more are joined by a shuffle."""
 
 
 def base32(hexadecimal: Column) -> Column:
@@ -87,9 +100,16 @@ def write_archive(
     records.select("id", "digest", _headers(records).alias("header")).write.parquet(f"{path}/headers")
 
 
+def archive_warc_files(spark: SparkSession, files: str, path: str) -> None:
+    """Archive the records of given WARC files under ``path``, which must not exist, with their exact header blocks."""
+    records = read_warc_files(spark, files).withColumn("digest", F.sha2("payload", 256))
+    records.groupBy("digest").agg(F.any_value("payload").alias("payload")).write.parquet(f"{path}/payloads")
+    records.select(F.lit(None).cast("long").alias("id"), "digest", "header").write.parquet(f"{path}/headers")
+
+
 def header_field(name: str) -> Column:
     """A field of the header block, or null."""
-    found = F.regexp_extract("header", rf"\r\n{name}: ([^\r]*)", 1)
+    found = F.regexp_extract("header", rf"(?i)\r\n{name}:[ \t]*([^\r]*)", 1)
     return F.when(found != "", found)
 
 
@@ -107,27 +127,93 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc_files(spark: SparkSession, archive: str, path: str) -> None:
-    """Export an archive as gzip-compressed WARC files under ``path``, which must not exist."""
-    revisit = header_field("WARC-Type") == "revisit"
-    body = F.when(revisit, "").otherwise(F.decode("payload", "UTF-8"))
-    records = read_records(spark, archive).select(F.concat("header", body).alias("value"))
-    records.write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
+    """Export an archive as gzip-compressed WARC files under ``path``, which must not exist.
+
+    Records whose header block gives them no content, as that of a revisit does, are written without payload.
+    """
+    headers = spark.read.parquet(f"{archive}/headers")
+    bare = F.coalesce(header_field("Content-Length"), F.lit("0")) == "0"
+    full = headers.where(~bare).join(stored_payloads(spark, archive), "digest")
+    # A cast keeps the bytes as they are, whatever their encoding.
+    records = full.select(F.concat("header", F.col("payload").cast("string")).alias("value"))
+    records = records.unionByName(headers.where(bare).select(F.col("header").alias("value")))
+    size = spark.read.parquet(f"{archive}/payloads").agg(F.avg(F.length("payload"))).first()[0] or 0
+    writer = records.write.option("lineSep", RECORD_END).option("compression", "gzip")
+    writer.option("maxRecordsPerFile", max(1, int(FILE_BYTES / (size + 512)))).text(path)
+
+
+def warc_records(content: bytes) -> Iterator[tuple[bytes, bytes]]:
+    """Header block and content of each record of a WARC file, compressed or not."""
+    raw = io.BytesIO(content)
+    with gzip.open(raw) if content[:2] == b"\x1f\x8b" else raw as file:
+        while line := file.readline():
+            if line == b"\r\n":
+                continue
+            block = [line]
+            while (line := file.readline()) not in (b"\r\n", b""):
+                block.append(line)
+            header = b"".join([*block, line])
+            length = re.search(rb"(?i)\r\ncontent-length:[ \t]*(\d+)[ \t]*\r\n", header)
+            if not header.startswith(b"WARC/") or not length:
+                raise ValueError(f"not a WARC record: {header[:80]!r}")
+            body = file.read(int(length[1]))
+            if len(body) < int(length[1]):
+                raise ValueError(f"record is cut off: {header[:200]!r}")
+            yield header, body
+
+
+def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the WARC files in ``path`` as they stand there: (header, payload)."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = lambda found: pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*found, strict=True)], ["header", "payload"])
+        for batch in batches:
+            for content in batch.column("content"):
+                found, size = [], 0
+                for record in warc_records(content.as_py()):
+                    found.append(record)
+                    size += len(record[0]) + len(record[1])
+                    if size > BATCH_BYTES:
+                        yield pack(found)
+                        found, size = [], 0
+                if found:
+                    yield pack(found)
+
+    records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, "header binary, payload binary")
+    return records.select(F.col("header").cast("string"), "payload")
+
+
+def with_revisited_payloads(records: DataFrame) -> DataFrame:
+    """Records (header, payload) in which each revisit has the payload of the record that it refers to.
+
+    Records are found by their id and payload digest, as ids may repeat. A revisit whose record is missing gets a
+    null payload.
+    """
+    named = lambda field: F.concat_ws(" ", header_field(field), header_field("WARC-Payload-Digest"))
+    records = records.withColumn("target", F.when(F.lower(header_field("WARC-Type")) == "revisit", named("WARC-Refers-To")))
+    part = F.pmod(F.xxhash64("header"), F.lit(REVISIT_PARTS))
+    revisits = records.where("target IS NOT NULL").select("header", "target", part.alias("part"))
+    wanted = revisits.groupBy("target").agg(F.collect_set("part").alias("parts"))
+    if wanted.count() <= BROADCAST_RECORDS:
+        wanted = F.broadcast(wanted)
+    own = records.where("target IS NULL")
+    visited = own.select(named("WARC-Record-ID").alias("target"), "payload").join(wanted, "target")
+    visited = visited.select("target", F.explode("parts").alias("part"), "payload")
+    visited = visited.groupBy("target", "part").agg(F.any_value("payload").alias("payload"))
+    rebuilt = revisits.join(visited, ["target", "part"], "left")
+    return own.select("header", "payload").unionByName(rebuilt.select("header", "payload"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all ``pages``, then read size, digest and kind of every record back from the archive."""
-    path = fresh_path(spark, "archive")
-    write_archive(read_table(spark, folder, "pages"), path)
-    facts = stored_payloads(spark, path).select(
-        "digest",
+    """Write all ``pages`` to WARC files, read these back and describe every record with its full payload."""
+    archive, files = fresh_path(spark, "archive"), fresh_path(spark, "warc-files")
+    write_archive(read_table(spark, folder, "pages"), archive)
+    write_warc_files(spark, archive, files)
+    number = lambda name: F.nullif(F.regexp_extract(header_field(name), r"(-?\d+)>$", 1), F.lit("")).cast("long")
+    return with_revisited_payloads(read_warc_files(spark, files)).select(
+        number("WARC-Record-ID").alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),
         base32(F.sha1("payload")).alias("payload_digest"),
-    )
-    number = F.regexp_extract(F.coalesce(header_field("WARC-Refers-To"), F.lit("")), r"(-?\d+)>$", 1)
-    return spark.read.parquet(f"{path}/headers").join(facts, "digest").select(
-        F.col("id").alias("page_id"),
-        "payload_bytes",
-        "payload_digest",
         header_field("WARC-Type").alias("record_type"),
-        F.when(number != "", number).cast("long").alias("refers_to"),
+        number("WARC-Refers-To").alias("refers_to"),
     )

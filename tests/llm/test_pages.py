@@ -1,14 +1,27 @@
 """Page operators, on small pages made up for the tests."""
 
+import base64
 import gzip
+import hashlib
 from dataclasses import replace
 from datetime import datetime
 
+import pytest
+
 from stratiform.llm.html_content import extract_main_text, fit_content_model, main_text, node_features
 from stratiform.llm.html_tree import PageTree
 from stratiform.llm.page_layouts import labelled_page
 from stratiform.llm.url_lists import judge_captures
-from stratiform.llm.warc_archive import read_records, write_archive, write_warc_files
+from stratiform.llm.warc_archive import (
+    archive_warc_files,
+    archived_pages,
+    read_records,
+    read_warc_files,
+    warc_records,
+    with_revisited_payloads,
+    write_archive,
+    write_warc_files,
+)
 
 
 def test_main_text_of_unseen_pages(spark):
@@ -71,6 +84,53 @@ def test_archive_round_trip(spark, tmp_path):
     write_warc_files(spark, path, str(tmp_path / "warc"))
     text = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "warc").glob("*.gz"))
     assert text.count(b"WARC/1.1\r\n") == 6 and text.endswith(b"\r\n\r\n")
+    again = with_revisited_payloads(read_warc_files(spark, str(tmp_path / "warc"))).collect()
+    assert sorted((r["header"], bytes(r["payload"])) for r in again) == sorted((r["header"], bytes(r["payload"])) for r in rows.values())
+
+
+def test_given_warc_files_survive_byte_by_byte(spark, tmp_path):
+    # Records made up for the test: other field order and case, bytes that are no UTF-8, record ends in the content.
+    bodies = [b"HTTP/1.1 200 OK\r\n\r\n\xff\xfe\r\n\r\nWARC/1.0\r\n", b"", b"x\n", b"x\n", b"HTTP/1.1 304 Not Modified\r\n\r\n"]
+    kinds = ["response", "metadata", "resource", "resource", "revisit"]
+    records = [
+        f"WARC/1.0\r\ncontent-length:{len(body)}\r\nX-Odd: {i} \r\nWARC-Type: {kind}\r\n\r\n".encode() + body
+        for i, (kind, body) in enumerate(zip(kinds, bodies, strict=True))
+    ]
+    given = tmp_path / "given"
+    given.mkdir()
+    # One compressed member for each record, and a plain file.
+    (given / "a.warc.gz").write_bytes(b"".join(gzip.compress(record + b"\r\n\r\n") for record in records[:3]))
+    (given / "b.warc").write_bytes(b"".join(record + b"\r\n\r\n" for record in records[3:]))
+    archive_warc_files(spark, str(given), str(tmp_path / "archive"))
+    assert spark.read.parquet(str(tmp_path / "archive" / "payloads")).count() == 4
+    write_warc_files(spark, str(tmp_path / "archive"), str(tmp_path / "out"))
+    files = [f.read_bytes() for f in (tmp_path / "out").glob("*.gz")]
+    assert sorted(header + body for file in files for header, body in warc_records(file)) == sorted(records)
+    with pytest.raises(ValueError, match="cut off"):
+        list(warc_records(records[0][:-1]))
+    with pytest.raises(ValueError, match="not a WARC record"):
+        list(warc_records(b"<html>"))
+
+
+def test_archived_pages_say_what_the_pages_hold(spark, tmp_path):
+    pages = [(i, f"http://a/{i}", "copy" if i % 3 else f"page {i}\r\n\r\nü") for i in range(1, 60)] + [(60, None, None), (61, "http://b", "")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").repartition(5).write.parquet(str(tmp_path / "pages.parquet"))
+    first = {}
+    for number, _, html in pages:
+        first.setdefault(html or "", number)
+
+    def expected(number: int, html: str) -> tuple:
+        digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+        new = first[html] == number
+        return number, len(html.encode()), digest, "response" if new else "revisit", None if new else first[html]
+
+    assert sorted(map(tuple, archived_pages(spark, str(tmp_path)).collect())) == [expected(i, html or "") for i, _, html in pages]
+    odd = [(1, "u", "a"), (1, "u", "a"), (1, "u", "b"), (2, "u", "a"), (3, "u", "b"), (None, "u", "c")]
+    spark.createDataFrame(odd, "page_id long, url string, html string").write.parquet(str(tmp_path / "odd" / "pages.parquet"))
+    found = [(r["page_id"], r["refers_to"]) for r in archived_pages(spark, str(tmp_path / "odd")).collect()]
+    assert sorted(found, key=repr) == [(1, None), (1, None), (1, None), (2, 1), (3, 1), (None, None)]
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(str(tmp_path / "none" / "pages.parquet"))
+    assert archived_pages(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_lists_count_as_of_the_capture(spark):
