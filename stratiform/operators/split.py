@@ -3,7 +3,9 @@
 How rows are assigned, at any scale:
 
 1. One small aggregation counts the rows of each class. The driver turns the
-   counts into per-class quotas (:mod:`stratiform.operators.quotas`).
+   counts into per-class quotas (:mod:`stratiform.operators.quotas`). Beyond
+   200,000 classes, counts and quotas stay in Spark tables instead, and rows are
+   ranked there (:mod:`stratiform.operators.class_quotas`), with the same result.
 2. Every row has a seeded *position* (:mod:`stratiform.functions.ordering`).
    Within a class the first ``n_test`` positions are test, the next ``n_val``
    validation and the rest train. Only the position at each cut is needed: it
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratiform.functions.ordering import HASH_LEN, position_column, row_digest, uniform_draw
+from stratiform.operators.class_quotas import assign_by_class_table, with_held
 from stratiform.operators.copies import number_copies
 from stratiform.operators.quotas import (
     SplitQuota,
@@ -35,12 +38,14 @@ from stratiform.operators.quotas import (
     check_ratios,
     holdout_quotas,
     quota_cuts,
+    relative_val_fraction,
     split_quotas,
 )
+from stratiform.sources.scratch import materialize
 
 SPLIT_COLUMN = "split"
 SPLIT_NAMES = ("train", "val", "test")
-# Tables of one row per class or cut are broadcast up to this many rows.
+# Up to this many classes, their counts are held on the driver and broadcast; more stay in Spark tables.
 BROADCAST_CLASSES = 200_000
 # A cut bucket is ranked exactly once it holds at most this many rows.
 DEFAULT_EXACT_ROWS = 65_536
@@ -80,8 +85,8 @@ def class_count_frame(df: DataFrame, label: str) -> DataFrame:
     return df.groupBy(_quoted(label).alias(_LBL)).agg(F.count(F.lit(1)).alias("n"))
 
 
-def class_counts(df: DataFrame, label: str) -> dict:
-    """Rows per label value, collected to the driver: one number per class.
+def class_counts(df: DataFrame, label: str, limit: int | None = None) -> dict | None:
+    """Rows per label value, collected to the driver: one number per class; None for more than ``limit`` classes.
 
     Raises ``ValueError`` for a missing label column or a null or NaN label.
     """
@@ -93,6 +98,19 @@ def class_counts(df: DataFrame, label: str) -> dict:
         if isinstance(value, float) and value != value:
             raise ValueError(f"label column {label!r} has NaN values")
         counts[value] = int(row["n"])
+        if limit is not None and len(counts) > limit:
+            return None
+    return counts
+
+
+def class_table(df: DataFrame, label: str) -> DataFrame:
+    """The class counts (label, n) as a stored table, for more classes than the driver should hold."""
+    counts = materialize(class_count_frame(df, label).withColumnRenamed(_LBL, "label"), "class-counts")
+    missing = F.col("label").isNull()
+    if isinstance(df.schema[label].dataType, (T.DoubleType, T.FloatType)):
+        missing |= F.isnan("label")
+    if not counts.where(missing).isEmpty():
+        raise ValueError(f"label column {label!r} has null or NaN values")
     return counts
 
 
@@ -329,6 +347,19 @@ def assign_by_cuts(
     return settled.select(*out_cols).unionByName(numbered)
 
 
+def quotas_of_many(counts: DataFrame, train: float, val: float, test: float) -> DataFrame:
+    """(label, n, n_train, n_val, n_test) from a table of class counts."""
+    rest = with_held(counts, "n", test, "n_test", "test holdout").withColumn("rest", F.col("n") - F.col("n_test"))
+    quotas = with_held(rest, "rest", relative_val_fraction(train, val), "n_val", "validation holdout")
+    return quotas.select("label", "n", (F.col("rest") - F.col("n_val")).alias("n_train"), "n_val", "n_test")
+
+
+def _assign_many(df: DataFrame, label: str, quotas: DataFrame, sets: list, seed: int, key: str | None) -> DataFrame:
+    check_key_values(df, key)
+    position, content = position_column(df.schema.fields, seed, key), _exact_digest(df.schema.fields)
+    return assign_by_class_table(df, label, quotas, sets, "train", position, content, SPLIT_COLUMN)
+
+
 def stratified_holdout(
     df: DataFrame,
     label: str,
@@ -346,7 +377,10 @@ def stratified_holdout(
     """
     check_fraction(fraction)
     check_split_input(df, label, key)
-    counts = class_counts(df, label)
+    counts = class_counts(df, label, BROADCAST_CLASSES)
+    if counts is None:
+        quotas = with_held(class_table(df, label), "n", fraction, "n_test", "holdout")
+        return _assign_many(df, label, quotas, [("test", "n_test")], seed, key)
     held = holdout_quotas(counts, fraction)
     cuts = {c: (held[c],) for c in counts}
     return assign_by_cuts(df, label, cuts, ("test",), "train", seed, key, exact_rows, counts)
@@ -376,7 +410,10 @@ def stratified_split(
     """
     check_ratios(train, val, test)
     check_split_input(df, label, key)
-    counts = class_counts(df, label)
+    counts = class_counts(df, label, BROADCAST_CLASSES)
+    if counts is None:
+        quotas = quotas_of_many(class_table(df, label), train, val, test)
+        return _assign_many(df, label, quotas, [("test", "n_test"), ("val", "n_val")], seed, key)
     cuts = quota_cuts(split_quotas(counts, train, val, test))
     return assign_by_cuts(df, label, cuts, ("test", "val"), "train", seed, key, exact_rows, counts)
 
@@ -391,7 +428,11 @@ def split_quotas_of(
 
 def quota_frame(df: DataFrame, label: str, train=0.64, val=0.16, test=0.2) -> DataFrame:
     """Per-class quotas as a DataFrame ``(label, n, n_train, n_val, n_test)``."""
-    quotas = split_quotas_of(df, label, train, val, test)
+    check_ratios(train, val, test)
+    counts = class_counts(df, label, BROADCAST_CLASSES)
+    if counts is None:
+        return quotas_of_many(class_table(df, label), train, val, test)
+    quotas = split_quotas(counts, train, val, test)
     schema = T.StructType(
         [T.StructField("label", df.schema[label].dataType, False)]
         + [T.StructField(c, T.LongType(), False) for c in ("n", "n_train", "n_val", "n_test")]

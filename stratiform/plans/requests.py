@@ -8,7 +8,6 @@ and shared by all requests that name it.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from stratiform.operators.quotas import (
     relative_val_fraction,
     split_quotas,
 )
-from stratiform.operators.split import SPLIT_NAMES
+from stratiform.operators.split import BROADCAST_CLASSES, SPLIT_NAMES, class_counts, class_table, quotas_of_many
 from stratiform.sources.tables import read_table
 
 REQUESTS = "split_requests"
@@ -40,15 +39,24 @@ REASONS = (
 
 
 def _class_profile(df: DataFrame, label: str) -> dict:
-    """Null count, class counts and the smallest class of a label column."""
-    counts = df.groupBy(F.col(f"`{label}`").alias("v")).agg(F.count(F.lit(1)).alias("n")).collect()
-    missing = lambda v: v is None or (isinstance(v, float) and math.isnan(v))
-    classes = {r["v"]: r["n"] for r in counts if not missing(r["v"])}
-    return {
-        "nulls": sum(r["n"] for r in counts if missing(r["v"])),
-        "classes": classes,
-        "smallest": min(classes.values(), default=0),
-    }
+    """Null count, smallest class and class counts of a label column.
+
+    ``classes`` is empty if a split is impossible anyway, and a table (label, n) if there are too many for the driver.
+    """
+    value = F.col(f"`{label}`")
+    missing = value.isNull()
+    if isinstance(df.schema[label].dataType, (T.DoubleType, T.FloatType)):
+        missing |= F.isnan(value)
+    counts = df.groupBy(value.alias("v"), missing.alias("missing")).agg(F.count(F.lit(1)).alias("n"))
+    facts = counts.agg(
+        F.coalesce(F.sum(F.when(F.col("missing"), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.coalesce(F.min(F.when(~F.col("missing"), F.col("n"))), F.lit(0)).alias("smallest"),
+    ).first()
+    classes = {}
+    if not facts["nulls"] and facts["smallest"] > 1:
+        classes = class_counts(df, label, BROADCAST_CLASSES)
+        classes = class_table(df, label) if classes is None else classes
+    return {**facts.asDict(), "classes": classes}
 
 
 def _key_unique(df: DataFrame, key: str) -> bool:
@@ -60,8 +68,11 @@ def _key_unique(df: DataFrame, key: str) -> bool:
     return repeated == 0
 
 
-def _quota_problem(classes: dict, train: float, val: float, test: float) -> bool:
+def _quota_problem(classes: dict | DataFrame, train: float, val: float, test: float) -> bool:
     try:
+        if isinstance(classes, DataFrame):
+            quotas_of_many(classes, train, val, test)
+            return False
         held = holdout_quotas(classes, test, stage="test holdout")
         rest = {c: classes[c] - held[c] for c in classes}
         holdout_quotas(rest, relative_val_fraction(train, val), stage="validation holdout")
@@ -128,6 +139,14 @@ def validate_split_requests(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "request_id bigint, ok boolean, reason string").orderBy("request_id")
 
 
+def _set_sizes(request: dict, classes: DataFrame) -> DataFrame:
+    """(request_id, split, label, n) of a request on a label with very many classes."""
+    quotas = quotas_of_many(classes, request["train_size"], request["val_size"], request["test_size"])
+    sets = F.array(*(F.struct(F.lit(name).alias("split"), F.col(f"n_{name}").alias("n")) for name in SPLIT_NAMES))
+    rows = quotas.select(F.lit(request["request_id"]).cast("long").alias("request_id"), F.col("label").cast("string"), F.explode(sets).alias("set"))
+    return rows.select("request_id", "set.split", "label", "set.n").where("n > 0")
+
+
 def run_split_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Set sizes of every valid request on the applications; rows per request, split and label.
 
@@ -139,9 +158,13 @@ def run_split_requests(spark: SparkSession, folder: str) -> DataFrame:
     profiles: dict = {}
     results = validate_requests(read_table(spark, folder, REQUESTS), table, profiles)
     sizes: dict[str, list] = {}
+    large = []
     for req, reason in results:
         if reason is None:
             classes = profiles[req["target_column"]]["classes"]
+            if isinstance(classes, DataFrame):
+                large.append(_set_sizes(req, classes))
+                continue
             for quota in split_quotas(classes, req["train_size"], req["val_size"], req["test_size"]):
                 counts = zip(SPLIT_NAMES, (quota.n_train, quota.n_val, quota.n_test), strict=True)
                 rows = [(req["request_id"], name, quota.label, n) for name, n in counts if n]
@@ -161,4 +184,4 @@ def run_split_requests(spark: SparkSession, folder: str) -> DataFrame:
         ).withColumn("label", F.col("label").cast("string"))
         for target, rows in sizes.items()
     ]
-    return reduce(DataFrame.unionByName, reports, empty).orderBy("request_id", "split", "label")
+    return reduce(DataFrame.unionByName, [*reports, *large], empty).orderBy("request_id", "split", "label")

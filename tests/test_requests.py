@@ -2,6 +2,8 @@
 
 import datetime
 
+from stratiform.operators import split
+from stratiform.plans import requests
 from stratiform.plans.requests import validate_requests
 
 
@@ -48,3 +50,15 @@ def test_each_refusal_reason(spark):
         11: "class_too_small",
         12: None,
     }
+
+
+def test_sizes_are_those_of_the_split_however_many_classes(spark, data_dir, monkeypatch):
+    folder = str(data_dir / "sf0.001")
+    few = sorted(map(tuple, requests.run_split_requests(spark, folder).collect()))
+    loans, logged = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("credit_applications", "split_requests"))
+    valid = next(req for req, reason in validate_requests(logged, loans) if reason is None)
+    made = split.stratified_split(loans, valid["target_column"], valid["train_size"], valid["val_size"], valid["test_size"], valid["random_state"])
+    sizes = made.groupBy("split", valid["target_column"]).count().collect()
+    assert sorted((valid["request_id"], r[0], str(r[1]), r[2]) for r in sizes) == [row for row in few if row[0] == valid["request_id"]]
+    monkeypatch.setattr(requests, "BROADCAST_CLASSES", 1)
+    assert sorted(map(tuple, requests.run_split_requests(spark, folder).collect())) == few
