@@ -91,7 +91,8 @@ def write_archive(
         .agg(F.any_value("payload").alias("payload"), F.min("id").alias("first_id"), same.alias("same"))
         .withColumn("payload", F.when(F.col("same"), F.col("payload")).otherwise(F.raise_error(F.lit("payload digests collide"))))
         .drop("same")
-        .write.parquet(f"{path}/payloads")
+        .write.option("compression", "zstd")
+        .parquet(f"{path}/payloads")
     )
     firsts = captures.sparkSession.read.parquet(f"{path}/payloads").select("digest", "first_id")
     records = rows.drop("payload").join(firsts, "digest").withColumn("sha1", base32(F.col("sha1")))
@@ -103,7 +104,7 @@ def write_archive(
 def archive_warc_files(spark: SparkSession, files: str, path: str) -> None:
     """Archive the records of given WARC files under ``path``, which must not exist, with their exact header blocks."""
     records = read_warc_files(spark, files).withColumn("digest", F.sha2("payload", 256))
-    records.groupBy("digest").agg(F.any_value("payload").alias("payload")).write.parquet(f"{path}/payloads")
+    records.groupBy("digest").agg(F.any_value("payload").alias("payload")).write.option("compression", "zstd").parquet(f"{path}/payloads")
     records.select(F.lit(None).cast("long").alias("id"), "digest", "header").write.parquet(f"{path}/headers")
 
 
