@@ -53,6 +53,19 @@ def test_history_of_the_loan_book_equals_its_sql(spark, data_dir, sf):
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, want))
 
 
+@pytest.mark.parametrize("many", [1, 100])
+def test_applicants_with_many_rows_are_treated_alike(spark, monkeypatch, many):
+    monkeypatch.setattr(applicant_history, "MANY_ROWS", many)
+    rows = made_up_loans(4)
+    found = with_applicant_history(spark.createDataFrame(rows, LOANS)).collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(repr((*row, *history_of(row, rows))) for row in rows)
+
+
+def test_history_moves_the_rows_between_tasks_only_to_deal_and_to_join_them(spark):
+    found = with_applicant_history(spark.createDataFrame(made_up_loans(5), LOANS))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 3
+
+
 def test_history_of_an_empty_table(spark):
     assert with_applicant_history(spark.createDataFrame([], LOANS)).count() == 0
 
