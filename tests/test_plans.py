@@ -45,3 +45,19 @@ def test_class_counts_read_only_the_label(spark, data_dir):
     plan = plan_text(class_count_frame(orders, "o_orderstatus"))
     assert "ReadSchema: struct<o_orderstatus:string>" in plan
     assert "partial_count" in plan
+
+
+def test_relaid_applications_have_more_files_the_larger_the_table(spark, tmp_path, monkeypatch):
+    from stratiform.sources import scratch
+
+    rows = "id AS application_id, id % 2 AS loan_status"
+    spark.range(400).selectExpr(*rows.split(", ")).repartition(40).write.parquet(str(tmp_path / "credit_applications.parquet"))
+    write, files = scratch.materialize, []
+    monkeypatch.setattr(scratch, "materialize", lambda df, name: files.append(df.rdd.getNumPartitions()) or write(df, name))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        result = loan_book.split_stability_check(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(row) for row in result] == [(400, 0, True)]
+    assert files[0] > 40
