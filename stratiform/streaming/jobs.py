@@ -183,9 +183,10 @@ def ingest_extracts(
             return
         records = file_records(spark, files, require_lines=False).persist()
         try:
-            if not has_header(records):
-                return
-            result = load_records(records, schema=schema, on_surplus="quarantine", provenance=True, stage=False)
+            other = file_headers(records).where(F.size("columns") != len(schema)).first()
+            if other:
+                raise ValueError(f"schema has {len(schema)} columns, the header of {other['file_name']} {len(other['columns'])}: {other['columns']}")
+            result = load_records(records, schema=schema, on_surplus="quarantine", provenance=True, stage=False, header=schema.names)
             rows = result.table.withColumn("source_file", F.regexp_extract("source_file", r"[^/]+$", 0))
             write_batch(rows.drop("source_line", "source_text"), table, batch_id)
             write_batch(result.rejected, quarantine, batch_id)

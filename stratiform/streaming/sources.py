@@ -23,8 +23,14 @@ BINARY_FILE_SCHEMA = T.StructType(
 )
 
 
-def file_arrivals(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of newly landed file paths (one row per file, content not read)."""
+def file_arrivals(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of newly landed file paths (one row per file, content not read).
+
+    A micro-batch takes at most so many files, or files of at most so many bytes (one larger
+    file comes alone). The second suits a backlog of many small files, since every micro-batch has a fixed cost.
+    """
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -32,6 +38,8 @@ def file_arrivals(spark: SparkSession, landing: str, max_files_per_trigger: int
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.load(landing).select("path", "modificationTime")
 
 
