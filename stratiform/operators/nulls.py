@@ -47,11 +47,11 @@ def null_token_census(
     )
 
 
-def census_by_position(fields: DataFrame, n_columns: int, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Token counts per field position (0-based): the mergeable core of :func:`null_token_census`."""
+def census_by_position(fields: DataFrame, tokens: Sequence[str] = NULL_TOKENS, *by: str) -> DataFrame:
+    """Token counts per field position (0-based), for each value of the columns ``by``."""
     return (
-        fields.select(F.posexplode("fields").alias("pos", "value"))
-        .where((F.col("pos") < n_columns) & F.col("value").isin(list(tokens)))
-        .groupBy("pos", F.col("value").alias("token"))
+        fields.select(*by, F.posexplode("fields").alias("pos", "value"))
+        .where(F.col("value").isin(list(tokens)))
+        .groupBy(*by, "pos", F.col("value").alias("token"))
         .agg(F.count(F.lit(1)).alias("n"))
     )

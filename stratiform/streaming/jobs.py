@@ -23,7 +23,7 @@ from stratiform.operators.profile import split_order
 from stratiform.operators.split import record_hash_split
 from stratiform.sources.csv_load import load_records
 from stratiform.sources.csv_scan import file_records
-from stratiform.sources.extracts import common_header, data_records, file_headers
+from stratiform.sources.extracts import data_records, file_headers
 from stratiform.streaming.sinks import committed_batches, latest_totals, read_batches, read_totals, write_batch, write_totals
 
 MERGE_EVERY = 16
@@ -100,13 +100,8 @@ def current_split_report(spark: SparkSession, sink: str) -> DataFrame:
     return report.orderBy(split_order(F.col("split")), F.desc("n"), F.asc("label"))
 
 
-def has_header(records: DataFrame) -> bool:
-    """Whether any file of the batch has a header line (empty files have none)."""
-    return file_headers(records).limit(1).count() > 0
-
-
 def _batch_files(batch: DataFrame) -> list[str]:
-    # The paths of one micro-batch: bounded by maxFilesPerTrigger.
+    # The paths of one micro-batch: bounded by the limits of the source.
     return sorted(r["path"] for r in batch.select("path").collect())
 
 
@@ -121,7 +116,8 @@ def running_token_census(
     """Count missing-value tokens per header column as extract files land.
 
     Each micro-batch parses its files with the distributed record reader and
-    writes its partial counts; the running totals are the sum over batches.
+    writes the counts of every file, under the names in that file's header; the
+    running totals are the sum over all files.
     """
     spark = arrivals.sparkSession
 
@@ -132,16 +128,9 @@ def running_token_census(
         # The batch's records are parsed once and kept while the batch runs.
         records = file_records(spark, files, require_lines=False).persist()
         try:
-            if not has_header(records):
-                return
-            header = common_header(records)
-            partial = census_by_position(data_records(records), len(header), tokens)
-            names = F.array(*[F.lit(n) for n in header])
-            write_batch(
-                partial.select(F.element_at(names, F.col("pos") + 1).alias("column_name"), "token", "n"),
-                sink,
-                batch_id,
-            )
+            counts = census_by_position(data_records(records), tokens, "file_name").join(file_headers(records), "file_name")
+            names = counts.where(F.col("pos") < F.size("columns")).withColumn("column_name", F.get("columns", F.col("pos")))
+            write_batch(names.select("file_name", "column_name", "token", "n"), sink, batch_id)
         finally:
             records.unpersist()
 

@@ -164,6 +164,29 @@ def test_census_and_ingest_per_file(spark, tmp_path):
     assert [(r["line_no"], r["raw_text"]) for r in rejected] == [(6, "4,5,6,7")]
 
 
+def test_a_backlog_of_files_is_taken_at_once_and_counted_by_file(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up extract files that name their columns differently; one is empty.
+    (landing / "a.csv").write_text("x,y\n1,NA\n2,NA,NA\n")
+    (landing / "b.csv").write_text("x,z\nNA,3\n")
+    (landing / "c.csv").write_text("")
+    sink, table, rejected = (str(tmp_path / name) for name in ("census", "table", "rejected"))
+    arrivals = lambda: file_arrivals(spark, str(landing), max_bytes_per_trigger=1 << 20)
+    jobs.running_token_census(arrivals(), sink, str(tmp_path / "c1")).awaitTermination()
+    assert [tuple(r) for r in jobs.current_token_census(spark, sink).collect()] == [("x", "NA", 1), ("y", "NA", 2)]
+    counted = read_batches(spark, sink)
+    assert {r["file_name"].rpartition("/")[2] for r in counted.collect()} == {"a.csv", "b.csv"}
+    schema = T.StructType([T.StructField("x", T.LongType()), T.StructField("y", T.LongType())])
+    jobs.ingest_extracts(arrivals(), schema, table, rejected, str(tmp_path / "c2")).awaitTermination()
+    loaded = read_batches(spark, table)
+    assert sorted(map(repr, map(tuple, loaded.drop("batch_id").collect()))) == ["(1, None, 'a.csv')", "(None, 3, 'b.csv')"]
+    assert [r["raw_text"] for r in read_batches(spark, rejected).collect()] == ["2,NA,NA"]
+    assert {r["batch_id"] for frame in (counted, loaded) for r in frame.collect()} == {0}
+
+
 def test_empty_file_does_not_stop_the_stream(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
