@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratiform.llm.arrow_text import runs, text_bytes
+from stratiform.llm.arrow_text import runs, short_batches, text_bytes
 from stratiform.llm.packing_plan import plan_sequences
 from stratiform.llm.tokens import vocabulary_path, word_ids
 from stratiform.sources.scratch import materialize
@@ -19,7 +19,7 @@ from stratiform.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 RANKED_ROWS = 50_000
 """Pieces of one length that a task ranks at a time."""
 
@@ -88,7 +88,8 @@ def pack_documents(
     null or empty text is a document of the end token alone. Rows with equal or null ids are packed
     separately; other columns are ignored. An empty table gives no rows.
     """
-    pieces = materialize(token_pieces(docs, vocabulary, capacity, id_column, text_column), "pieces")
+    with short_batches(docs.sparkSession):
+        pieces = materialize(token_pieces(docs, vocabulary, capacity, id_column, text_column), "pieces")
     histogram = materialize(pieces.groupBy("length").count(), "lengths")
     plan = plan_sequences({r["length"]: r["count"] for r in histogram.collect()}, capacity)
     slots = plan.slots()

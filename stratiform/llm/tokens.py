@@ -17,8 +17,10 @@ from tokenizers import Tokenizer
 
 from stratiform.llm.words import words_of
 
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 """Words a worker remembers; beyond this number it starts afresh."""
+NEW_WORDS = 1 << 14
+"""New words that are tokenized at a time: as Python strings they take many times their bytes."""
 
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 _PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ\n]+")
@@ -65,7 +67,7 @@ class WordIds:
         """All ids of the words, one word after another, and how many each has."""
         plain = [bool(_PLAIN.fullmatch(w)) and "<|" not in w for w in words]
         text = _NEXT.join(w if p else "" for w, p in zip(words, plain, strict=True)).lower() + _NEXT
-        found = np.array(self.plain.encode_ordinary(_PIECE.sub(rf"\g<0>{_END}", text)), np.uint32)
+        found = self.plain.encode_to_numpy(_PIECE.sub(rf"\g<0>{_END}", text), disallowed_special=())
         ends = np.flatnonzero(found == self.next_word)
         sizes = np.diff(ends, prepend=-1) - 1
         ids = found[found != self.next_word]
@@ -77,8 +79,13 @@ class WordIds:
             ids = np.concatenate(parts)
         return ids, sizes
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        ids, sizes = self._encode(words)
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Remember the words that lie in ``data`` from ``starts`` to ``ends``."""
+        parts = []
+        for first in range(0, len(hashes), NEW_WORDS):
+            spans = zip(starts[first : first + NEW_WORDS].tolist(), ends[first : first + NEW_WORDS].tolist(), strict=True)
+            parts.append(self._encode([data[a:b].tobytes().decode("utf-8", "replace") for a, b in spans]))
+        ids, sizes = (np.concatenate(column) for column in zip(*parts, strict=True))
         starts = len(self.ids) + np.cumsum(sizes) - sizes
         order = np.argsort(merged := np.concatenate([self.hashes, hashes]), kind="stable")
         self.hashes = merged[order]
@@ -97,9 +104,8 @@ class WordIds:
         inside = place < len(self.hashes)
         known[inside] = self.hashes[place[inside]] == distinct[inside]
         if not known.all():
-            raw, new = data.tobytes(), first[~known]
-            spans = zip(words.starts[new].tolist(), words.ends[new].tolist(), strict=True)
-            self._learn(distinct[~known], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
+            new = first[~known]
+            self._learn(distinct[~known], data, words.starts[new], words.ends[new])
             place = np.searchsorted(self.hashes, distinct)
         sizes = self.sizes[place][which]
         ends = np.cumsum(sizes)

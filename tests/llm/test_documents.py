@@ -6,9 +6,12 @@ import random
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import known_language
+from stratiform.llm.arrow_text import short_batches
 from stratiform.llm.components import connected_components
 from stratiform.llm.decontamination import find_contamination
 from stratiform.llm.language_id import fit_languages, language_of
@@ -18,6 +21,7 @@ from stratiform.llm.packing import pack_documents
 from stratiform.llm.packing_plan import plan_sequences
 from stratiform.llm.sharding import document_shards, write_shards
 from stratiform.llm.simhash import fingerprints, with_following, within_radius
+from stratiform.llm.tokens import WordIds
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "one two three", "One  TWO three", "é " * 3000, "x" * 30000]
 SCHEMA = "doc_id long, text string, id string, bands int, length int"
@@ -94,6 +98,30 @@ def test_predicted_language_replaces_the_label(spark):
     assert {r["doc_id"]: r["lang"] for r in found if r["doc_id"] >= 100} == {100: "xa", 101: "xb", 102: "xa"}
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
+def test_new_words_are_tokenized_in_bounded_groups(monkeypatch):
+    ids = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encode, groups = ids._encode, []
+    monkeypatch.setattr(ids, "_encode", lambda words: groups.append(len(words)) or encode(words))
+    words = [f"w{i}é" for i in range(40_000)]
+    text = " ".join(words).encode()
+    found, rows = ids.of_texts(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    assert sum(groups) == len(words) and max(groups) <= 1 << 14
+    assert found.tolist() == ids.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+    assert rows.tolist() == [0, len(found)]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
+def test_whole_texts_reach_python_in_short_batches(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(key)
+    rows = spark.range(3000, numPartitions=1)
+    sizes = lambda: rows.mapInArrow(lambda batches: (pa.record_batch({"id": [b.num_rows]}) for b in batches), "id long").collect()
+    with short_batches(spark):
+        assert [r["id"] for r in sizes()] == [1000] * 3
+    assert spark.conf.get(key) == usual and [r["id"] for r in sizes()] == [3000]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
 def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
