@@ -1,30 +1,22 @@
-"""Token ids of whole texts under a byte-level BPE vocabulary.
-
-A token holds a single space between two other characters at its start only, so texts are cut there and the
-ids of each part are looked up. Each Python worker remembers the parts that it has met.
-"""
+"""Token ids of whole texts under a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
 import json
-import re
-from array import array
 
 import tiktoken
 
 from stratiform.llm.tokens import byte_letters
 
-KEPT_PARTS = 500_000
-"""Parts a worker remembers; beyond this number it starts afresh."""
-KEPT_LENGTH = 64
-
 # How the vocabulary cuts text before merging: contractions, words, numbers, signs and white space.
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_cut = re.compile(r"(?<=\S) (?=\S)").split
 
 
 class ByteIds:
-    """Ids of texts as bytes: two bytes per id if all ids fit, else four (``width``)."""
+    """Ids of texts as bytes: two bytes per id if all ids fit, else four (``width``).
+
+    Texts are encoded whole. Looking up their words in a table of known ones takes longer than merging them anew.
+    """
 
     def __init__(self, path: str):
         with open(path) as file:
@@ -33,36 +25,11 @@ class ByteIds:
         ranks = {bytes(letters[c] for c in token): rank for token, rank in content["model"]["vocab"].items()}
         special = {token["content"]: token["id"] for token in content["added_tokens"]}
         ranks = {token: rank for token, rank in ranks.items() if rank not in special.values()}
-        self.special = list(special)
         self.encoding = tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.width = 2 if self.encoding.max_token_value < 1 << 16 else 4
-        self.first, self.later = _Parts(self, ""), _Parts(self, " ")
-
-    def encode(self, part: str) -> bytes:
-        if any(token in part for token in self.special):
-            ids = self.encoding.encode(part, allowed_special="all")
-        else:
-            ids = self.encoding.encode_ordinary(part)
-        return array("H" if self.width == 2 else "I", ids).tobytes()
 
     def of_text(self, text: str) -> bytes:
-        first, *later = _cut(text)
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
-
-
-class _Parts(dict):
-    """Ids of parts that stand behind ``before``."""
-
-    def __init__(self, ids: ByteIds, before: str):
-        self.ids, self.before = ids, before
-
-    def __missing__(self, part: str) -> bytes:
-        found = self.ids.encode(self.before + part)
-        if len(part) <= KEPT_LENGTH:
-            if len(self) >= KEPT_PARTS:
-                self.clear()
-            self[part] = found
-        return found
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype(f"<u{self.width}").tobytes()
 
 
 _known: dict[str, ByteIds] = {}

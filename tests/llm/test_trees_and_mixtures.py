@@ -3,10 +3,12 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
 
+from stratiform.llm.byte_tokens import byte_ids
 from stratiform.llm.fill_in_middle import fill_in_middle, with_original_text
 from stratiform.llm.merkle_manifest import folded, merkle_proofs, row_digest
 from stratiform.llm.mixture_packing import pack_mixture
@@ -118,6 +120,19 @@ def test_mixed_sequences_hold_every_token_once(spark):
     assert packed(spark, frame(spark, ["a"]).limit(0)) == []
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
+def test_encoder_remembers_no_texts():
+    ids = byte_ids(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" ".join(f"w{i}é{j}" for j in range(100)) for i in range(200)]
+    tracemalloc.start()
+    try:
+        found = [len(ids.of_text(text)) // ids.width + 1 for text in texts]
+        assert tracemalloc.get_traced_memory()[0] < 200_000
+    finally:
+        tracemalloc.stop()
+    assert found == [len(one) for one in token_ids(texts)]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
 def test_sequences_follow_the_target_shares(spark):
     docs = frame(spark, [" word" * 700] * 90, ["a", "b", "c"])
