@@ -8,6 +8,7 @@ propose candidates, which are confirmed on their full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ PAIRED_GROUP = 24
 """Members of a band group up to which every pair is a candidate at once."""
 
 PARITY_BITS = 1024
+FREQUENT_SHINGLES = 1 << 18
+"""Shingles whose frequency every task knows while it ranks a text's shingles; others rank as the rarest."""
 
 
 def _permute(x: np.ndarray) -> np.ndarray:
@@ -110,16 +113,59 @@ def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """
     for batch in batches:
         for first in range(0, batch.num_rows, 256):
-            ids, texts = (c.slice(first, 256) for c in batch.columns)
+            ids, components, texts = (c.slice(first, 256) for c in batch.columns)
             sets = shingle_sets(texts)
             odd = [np.bincount(s % np.uint64(PARITY_BITS), minlength=PARITY_BITS) % 2 for s in sets]
             parity = np.packbits(np.array(odd, np.uint8), axis=1).view(np.int64)
             lists = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [ids, lists, pa.array(parity.tolist(), pa.list_(pa.int64()))], ["id", "shingles", "parity"]
+                [ids, components, lists, pa.array(parity.tolist(), pa.list_(pa.int64()))],
+                ["id", "component", "shingles", "parity"],
             )
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shingle once per some thousand texts, with the number of those that hold it."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, 4096):
+            shingles = batch.column(0).slice(first, 4096).flatten().to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(shingles, return_counts=True)], ["key", "n"])
+
+
+def _with_rarest(
+    batches: Iterator[pa.RecordBatch], keys: np.ndarray, counts: np.ndarray, others_alone: bool
+) -> Iterator[pa.RecordBatch]:
+    """Replace every text's shingles by its rarest, as many as a similar text may lack and one more.
+
+    ``keys`` (sorted) and ``counts`` tell frequencies. If all other shingles are in one text alone, they
+    are left out, and ``shared`` is the number of the rest. Otherwise it is the number of all.
+    """
+    for batch in batches:
+        sizes, shared, rarest = [], [], []
+        for row in batch.column("shingles"):
+            own = row.values.to_numpy()
+            known = np.zeros(len(own), np.int64)
+            if len(keys):
+                at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+                known = np.where(keys[at] == own, counts[at], 0)
+            alone = int((known == 0).sum()) if others_alone else 0
+            spare = len(own) * (100 - SIMILARITY_PERCENT) // 100 + 1
+            sizes.append(len(own))
+            shared.append(len(own) - alone)
+            rarest.append(own[np.lexsort((own, known))[alone:spare]])
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("id"),
+                batch.column("component"),
+                pa.array(sizes, pa.int64()),
+                pa.array(shared, pa.int64()),
+                pa.array(rarest, pa.list_(pa.int64())),
+                batch.column("parity"),
+            ],
+            ["id", "component", "size", "shared", "rarest", "parity"],
+        )
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The candidate pairs (a, b) that are near-duplicates."""
     side = lambda end: texts.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}"))
@@ -194,32 +240,35 @@ def _rare_pairs(rest: DataFrame, texts: DataFrame) -> DataFrame:
     """All candidate pairs across components among ``rest``, by their rarest shingles.
 
     Similar sets share one of the rarest shingles of both, when each keeps as many of its rarest as may
-    be missing from the other and one more. Frequent passages thus propose no pairs. Shingles that no
-    other document has bound what two documents can share, and so do cells of shingles in which they
-    differ; both rule out most pairs of a loose group without reading their texts.
+    be missing from the other and one more. Frequent passages thus propose no pairs. The first shingle
+    that two texts share, from the rarest on, bounds what they can share, and so do cells of shingles in
+    which they differ; both rule out most pairs of a loose group without reading their texts.
+
+    Any common order of the shingles finds all pairs, so tasks need to know only the most frequent ones.
+    Frequencies are added up from counts over many texts, and only the rarest shingles become rows.
     """
     sets = materialize(
-        texts.join(rest.select("id"), "id")
-        .select("id", "text")
-        .mapInArrow(_with_shingles, "id long, shingles array<long>, parity array<long>"),
+        texts.join(rest.select("id", "component").distinct(), "id")
+        .select("id", "component", "text")
+        .mapInArrow(_with_shingles, "id long, component long, shingles array<long>, parity array<long>"),
         "unconnected-sets",
     )
-    shingles = sets.select("id", F.explode("shingles").alias("key"))
-    counts = shingles.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = shingles.join(counts, "key").groupBy("id").agg(
-        F.array_sort(F.collect_list(F.struct("n", "key"))).alias("common")
+    total = sets.agg(F.sum(F.size("shingles"))).first()[0]
+    # Fewer than FREQUENT_SHINGLES shingles can be more frequent than this.
+    seldom = max(1, total // FREQUENT_SHINGLES)
+    counts = sets.select("shingles").mapInArrow(_counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    frequent = counts.where(F.col("n") > seldom).toArrow().sort_by("key")
+    rank = partial(
+        _with_rarest, keys=frequent["key"].to_numpy(), counts=frequent["n"].to_numpy(), others_alone=seldom == 1
     )
-    spare = F.floor(F.col("size") * (100 - SIMILARITY_PERCENT) / 100) + 1
-    alone = F.col("size") - F.size("common")
-    rarest = F.slice("common", F.lit(1), F.greatest(F.lit(0), spare - alone).cast("int"))
     cells = [F.get("parity", F.lit(i)).alias(f"cells{i}") for i in range(PARITY_BITS // 64)]
     keys = (
-        ranked.join(rest, "id")
-        .join(sets.select("id", *cells), "id")
-        .select("*", F.size("common").alias("shared"), F.explode(rarest).alias("rare"))
-        .drop("common")
-        .withColumn("key", F.col("rare.key"))
-        .drop("rare")
+        sets.mapInArrow(
+            rank, "id long, component long, size long, shared long, rarest array<long>, parity array<long>"
+        )
+        .select("id", "component", "size", "shared", *cells, F.posexplode("rarest").alias("place", "key"))
+        .withColumn("shared", F.col("shared") - F.col("place"))
+        .drop("place")
     )
     keys = materialize(keys, "rare-shingles")
     sizes = keys.groupBy("key", "component").agg(F.count("*").alias("n"))

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from corpus_pipeline import known_language
+from stratiform.llm import near_duplicates
 from stratiform.llm.arrow_text import short_batches
 from stratiform.llm.components import connected_components
 from stratiform.llm.decontamination import find_contamination
@@ -20,6 +21,7 @@ from stratiform.llm.near_duplicates import near_duplicate_components
 from stratiform.llm.packing import pack_documents
 from stratiform.llm.packing_plan import plan_sequences
 from stratiform.llm.sharding import document_shards, write_shards
+from stratiform.llm.shingles import shingle_sets
 from stratiform.llm.simhash import fingerprints, with_following, within_radius
 from stratiform.llm.tokens import WordIds
 
@@ -65,6 +67,35 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r["kept"] == (r["id"] == r["component_id"]) for r in rows)
 
 
+@pytest.mark.parametrize("known", [near_duplicates.FREQUENT_SHINGLES, 40])
+def test_unconnected_texts_spread_out_few_shingles(spark, monkeypatch, known):
+    """A loose group gives all its similar pairs, whether all frequencies are known or few."""
+    monkeypatch.setattr(near_duplicates, "FREQUENT_SHINGLES", known)
+    draw = random.Random(6)
+    words = prose(draw, 120).split()
+    texts = []
+    for i in range(60):
+        copy = list(words)
+        for _ in range(1 + i % 8):
+            copy[draw.randrange(len(copy))] = prose(draw, 1)
+        texts.append(" ".join(copy))
+    sets = shingle_sets(pa.array(texts))
+    rest = spark.createDataFrame([(i, len(s), i) for i, s in enumerate(sets)], "id long, size long, component long")
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
+    found = {(r["a"], r["b"]) for r in near_duplicates._rare_pairs(rest, docs).collect()}
+    brute = [shingles(t) for t in texts]
+    similar = {
+        (a, b) for b in range(60) for a in range(b) if 100 * len(brute[a] & brute[b]) >= 75 * len(brute[a] | brute[b])
+    }
+    assert similar and similar <= found
+
+    every = sum(len(s) for s in sets)
+    lists = pa.record_batch([pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["shingles"])
+    counted = pa.Table.from_batches(near_duplicates._counted(iter([lists])))
+    assert sum(counted["n"].to_pylist()) == every
+    assert counted.num_rows < every / 2
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicate_components(frame(spark, []).limit(0)).count() == 0
 
